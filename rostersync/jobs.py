@@ -290,3 +290,169 @@ def read_member_directory(spark: SparkSession, root: str) -> DataFrame:
     target = work_dir(spark, "directory")
     member_directory(spark, root, target)
     return documents.read_member_directory(spark, f"{target}/members.json")
+
+
+# ---- audits of landed responses and stored tables -------------------------------------------
+
+from rostersync.operators import appearances as _app
+from rostersync.operators import audit, history
+
+
+def hot_codes(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The reference codes with the most landed detail responses."""
+    return audit.hot_codes(Tables.open(spark, root).detail_responses, k)
+
+
+def fetch_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Responses per batch, endpoint, type and HTTP status."""
+    t = Tables.open(spark, root)
+    return audit.fetch_status_summary(t.listing_responses, t.detail_responses)
+
+
+def duplicate_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Request keys that landed more than one response."""
+    return audit.duplicate_responses(Tables.open(spark, root).detail_responses)
+
+
+def late_responses(spark: SparkSession, root: str, limit=None) -> DataFrame:
+    """Batches whose detail responses landed long after the batch started."""
+    t = Tables.open(spark, root)
+    if limit is None:
+        return audit.late_responses(t.listing_responses, t.detail_responses)
+    return audit.late_responses(t.listing_responses, t.detail_responses, limit)
+
+
+def listing_detail_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Listed versus landed request keys per batch and type."""
+    t = Tables.open(spark, root)
+    records = ingest.to_records(landed.scan_listings(t.listing_responses))
+    return audit.listing_detail_reconciliation(records, t.detail_responses)
+
+
+def reject_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected records per batch, type and reason."""
+    return audit.reject_report(split_rejects(spark, root))
+
+
+def detail_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Which data members the landed details carry, how often null, and their JSON kinds."""
+    return audit.detail_field_profile(Tables.open(spark, root).detail_responses)
+
+
+def state_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Defect counts of the stored tables."""
+    t = Tables.open(spark, root)
+    return audit.state_quality_report(t.shows, t.show_members, t.members)
+
+
+def dangling_links(spark: SparkSession, root: str) -> DataFrame:
+    """Stored links to members or schedules that are not stored."""
+    t = Tables.open(spark, root)
+    return audit.dangling_links(t.show_members, t.members, t.shows)
+
+
+def duplicate_links(spark: SparkSession, root: str) -> DataFrame:
+    """Stored links held more than once."""
+    return audit.duplicate_links(Tables.open(spark, root).show_members)
+
+
+def members_never_linked(spark: SparkSession, root: str) -> DataFrame:
+    """Stored members in no stored roster."""
+    t = Tables.open(spark, root)
+    return audit.members_never_linked(t.members, t.show_members)
+
+
+def code_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Stored schedules listed under another code."""
+    t = Tables.open(spark, root)
+    return audit.code_drift(_valid(t), t.shows)
+
+
+def id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Schedule ids used by both a show and an event."""
+    t = Tables.open(spark, root)
+    return audit.id_collisions(_valid(t), t.shows)
+
+
+def member_name_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Members whose feed name differs from the stored directory."""
+    t = Tables.open(spark, root)
+    return audit.member_name_drift(ingest.explode_roster(_valid(t)), t.members)
+
+
+# ---- change history over all landed batches --------------------------------------------------
+
+def schedule_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """How often the feed changed each schedule's title, date and roster."""
+    return history.schedule_change_history(_changes(Tables.open(spark, root)))
+
+
+def title_flip_flops(spark: SparkSession, root: str) -> DataFrame:
+    """Schedules whose title changed back to an earlier value."""
+    t = Tables.open(spark, root)
+    return history.title_flip_flops(_changes(t), t.shows)
+
+
+def date_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a schedule's date and how far it moved."""
+    return history.date_moves(_changes(Tables.open(spark, root)))
+
+
+def roster_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Roster updates per schedule month."""
+    return history.roster_churn_by_month(_changes(Tables.open(spark, root)))
+
+
+def member_roster_moves(spark: SparkSession, root: str) -> DataFrame:
+    """How often each member was added to or removed from rosters."""
+    return history.member_roster_moves(_changes(Tables.open(spark, root)))
+
+
+# ---- member appearances in the stored state ----------------------------------------------------
+
+def _appearances(t: Tables) -> DataFrame:
+    return _app.appearances(t.shows, t.show_members)
+
+
+def member_monthly_appearances(spark: SparkSession, root: str) -> DataFrame:
+    """Appearances per member and month, split into shows and events."""
+    return _app.member_monthly_appearances(_appearances(Tables.open(spark, root)))
+
+
+def top_members_by_month(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The k most appearing members of each month."""
+    return _app.top_members_by_month(_appearances(Tables.open(spark, root)), k)
+
+
+def member_first_last_appearance(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's first and last appearance and total."""
+    t = Tables.open(spark, root)
+    return _app.member_first_last_appearance(_appearances(t), t.members)
+
+
+def member_appearance_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's longest run of consecutive months with an appearance."""
+    return _app.member_appearance_streaks(_appearances(Tables.open(spark, root)))
+
+
+def roster_size_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Schedules per month and the sizes of their rosters."""
+    t = Tables.open(spark, root)
+    return _app.roster_size_by_month(t.shows, t.show_members)
+
+
+def empty_roster_schedules(spark: SparkSession, root: str) -> DataFrame:
+    """Stored schedules without linked members."""
+    t = Tables.open(spark, root)
+    return _app.empty_roster_schedules(t.shows, t.show_members)
+
+
+def type_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Stored shows and events per month."""
+    return _app.type_mix_by_month(Tables.open(spark, root).shows)
+
+
+def member_type_roster_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Appearances per month by stored member type."""
+    t = Tables.open(spark, root)
+    return _app.member_type_roster_mix(_appearances(t), t.members)
