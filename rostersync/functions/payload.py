@@ -39,8 +39,12 @@ def kind(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    """Null-safe: true only for a JSON object."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """Null-safe: true only for a JSON object.
+
+    Casting to a struct succeeds for any object and fails for every other kind; unlike
+    ``schema_of_variant`` it does not walk and render the whole nested value.
+    """
+    return F.try_variant_get(v, "$", "struct<probe:variant>").isNotNull()
 
 
 def as_string(v: Column) -> Column:

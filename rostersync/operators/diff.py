@@ -7,7 +7,7 @@ meaning of a one-record-at-a-time sync (A -> B -> A reports two updates) in one
 One schedule may hold a large share of all records (a standing programme listed many times
 in every run), so the baseline is never found by a window over all records of an id.
 Instead it is found in two bounded steps: a ``lag`` inside each listing response, and a
-``lag`` over one summary row per (id, listing response).
+``lag`` over one row per (id, listing response).
 """
 
 from __future__ import annotations
@@ -53,38 +53,43 @@ def _version() -> Column:
     return F.struct(F.col("title").alias("title"), F.col("show_date").alias("date"), F.col("member_ids").alias("member_ids"))
 
 
-def previous_version(valid: DataFrame, shows: DataFrame, show_members: DataFrame) -> DataFrame:
+def previous_version(valid: DataFrame, shows: DataFrame, show_members: DataFrame, salts: int = 64) -> DataFrame:
     """Each valid record with its baseline: ``base_source`` 'record', 'stored' or 'none'.
 
     Adds base_title, base_date and base_member_ids (null when there is no baseline).
+
+    One window pass over (id, listing response) gives the previous record inside the
+    listing and marks the listing's last record; a second window over those last records
+    alone (one row per id and listing) carries a version into the next listing.  Only the
+    first record of an id in the run needs the stored row: it joins with salt 0, while
+    every later record gets a salt in 1..salts that never matches, so a hot id is spread
+    over many tasks instead of landing in one.
     """
     in_listing = Window.partitionBy("schedule_id", *S.SEGMENT).orderBy("position")
-    with_prev = valid.withColumn("_prev", F.lag(_version()).over(in_listing))
-
-    last_per_listing = valid.groupBy("schedule_id", *S.SEGMENT).agg(F.max_by(_version(), F.col("position")).alias("_last"))
+    last_first = Window.partitionBy("schedule_id", *S.SEGMENT).orderBy(F.col("position").desc())
+    marked = valid.withColumn("_prev", F.lag(_version()).over(in_listing)).withColumn(
+        "_is_last", F.row_number().over(last_first) == 1
+    )
     across_listings = Window.partitionBy("schedule_id").orderBy(*S.SEGMENT)
-    prev_listing = last_per_listing.select(
-        "schedule_id", *S.SEGMENT, F.lag("_last").over(across_listings).alias("_prev_listing")
+    carried = marked.where(F.col("_is_last")).select(
+        "schedule_id", *S.SEGMENT, F.lag(_version()).over(across_listings).alias("_prev_listing")
     )
-    with_base = with_prev.join(prev_listing, ["schedule_id", *S.SEGMENT], "left").withColumn(
+    with_base = marked.join(carried, ["schedule_id", *S.SEGMENT], "left").withColumn(
         "_base", F.coalesce("_prev", "_prev_listing")
     )
-
-    from_record = with_base.where(F.col("_base").isNotNull()).select(
-        *valid.columns, F.lit("record").alias("base_source"),
-        F.col("_base.title").alias("base_title"), F.col("_base.date").alias("base_date"),
-        F.col("_base.member_ids").alias("base_member_ids"),
+    salt = F.when(F.col("_base").isNull(), F.lit(0)).otherwise(
+        F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in S.RECORD_KEY]), F.lit(salts))
     )
-    # Only the first record of each id in the run looks at the stored row, so the join
-    # with stored state sees each id once however often it is listed.
-    firsts = with_base.where(F.col("_base").isNull()).select(*valid.columns)
-    from_state = firsts.join(stored_baselines(shows, show_members), "schedule_id", "left").select(
+    stored = stored_baselines(shows, show_members).withColumn("_salt", F.lit(0))
+    joined = with_base.withColumn("_salt", salt.cast("int")).join(stored, ["schedule_id", "_salt"], "left")
+    from_record = F.col("_base").isNotNull()
+    return joined.select(
         *valid.columns,
-        F.when(F.col("exists"), "stored").otherwise("none").alias("base_source"),
-        F.col("stored_title").alias("base_title"), F.col("stored_date").alias("base_date"),
-        F.col("stored_member_ids").alias("base_member_ids"),
+        F.when(from_record, "record").when(F.col("exists"), "stored").otherwise("none").alias("base_source"),
+        F.when(from_record, F.col("_base.title")).otherwise(F.col("stored_title")).alias("base_title"),
+        F.when(from_record, F.col("_base.date")).otherwise(F.col("stored_date")).alias("base_date"),
+        F.when(from_record, F.col("_base.member_ids")).otherwise(F.col("stored_member_ids")).alias("base_member_ids"),
     )
-    return from_record.unionByName(from_state)
 
 
 def roster_delta(with_base: DataFrame) -> DataFrame:

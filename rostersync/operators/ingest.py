@@ -67,15 +67,15 @@ def attach_details(records: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def _roster_is_bad(roster: Column) -> Column:
-    elements = F.try_variant_get(roster, "$", "array<variant>")
+    """A present roster that is null, not an array, or has an element that is not an object
+    or lacks member_id, name or type (missing or null), or whose values do not fit the schema."""
+    elements = F.try_variant_get(roster, "$", "array<struct<member_id:variant,name:variant,type:variant>>")
     typed = F.try_variant_get(roster, "$", S.ROSTER)
 
     def bad_member(e: Column) -> Column:
         return (
-            ~P.is_object(e)
-            | P.missing_or_null(P.member(e, "$.member_id"))
-            | P.missing_or_null(P.member(e, "$.name"))
-            | P.missing_or_null(P.member(e, "$.type"))
+            e.isNull()
+            | P.missing_or_null(e["member_id"]) | P.missing_or_null(e["name"]) | P.missing_or_null(e["type"])
         )
 
     return roster.isNotNull() & (
@@ -83,58 +83,70 @@ def _roster_is_bad(roster: Column) -> Column:
     )
 
 
-def evaluate(attached: DataFrame) -> DataFrame:
-    """Parse each record's chosen detail and decide its outcome.
+def detail_facts(chosen: DataFrame) -> DataFrame:
+    """Parse each chosen detail response once into the few typed facts the checks need.
 
-    ``outcome`` is 'valid', 'out_of_scope' or a reject reason.  An event is out of scope
-    when its detail is readable and it is not held in the theatre; that test sits between
-    the body checks and the field checks, so a skipped event is never a reject.
+    Runs before the join with records, so the join shuffles these small columns instead of
+    raw bodies, and no later filter can re-evaluate the parse.
     """
     v = P.parse(F.col("body"))
-    parsed = attached.select("*", P.member(v, "$.data").alias("_data"))
+    parsed = chosen.select(*S.REQUEST_KEY, "status", P.member(v, "$.data").alias("_data"))
     d = F.col("_data")
     is_event = F.col("schedule_type") == "EVENT"
     id_v = F.when(is_event, P.member(d, "$.event_id")).otherwise(P.member(d, "$.theater_show_id"))
-    fields = parsed.select(
-        *[c for c in attached.columns if c != "body"],
-        F.try_variant_get(id_v, "$", "bigint").alias("schedule_id"),
-        P.missing_or_null(id_v).alias("_no_id"),
+    members = parsed.select(
+        *S.REQUEST_KEY, "status",
+        P.is_object(d).alias("data_ok"),
+        P.truthy(P.member(d, "$.is_in_theater")).alias("in_theater"),
+        id_v.alias("_id"),
         P.member(d, "$.title").alias("_title"),
         P.member(d, "$.date").alias("_date"),
         P.member(d, "$.code").alias("_code"),
         P.member(d, "$.roster").alias("_roster"),
-        P.truthy(P.member(d, "$.is_in_theater")).alias("in_theater"),
-        P.is_object(d).alias("_data_ok"),
     )
     title, date, code, roster = F.col("_title"), F.col("_date"), F.col("_code"), F.col("_roster")
+    schedule_id = F.try_variant_get(F.col("_id"), "$", "bigint")
     date_raw = P.as_string(date)
-    show_date = parse_instant(date_raw)
     missing = (
-        F.col("_no_id") | F.col("schedule_id").isNull()
+        P.missing_or_null(F.col("_id")) | schedule_id.isNull()
         | P.missing_or_null(title) | P.missing_or_null(date) | P.missing_or_null(code)
     )
-    outcome = (
-        F.when(~F.col("has_detail"), "no_detail")
-        .when(F.col("status").between(400, 599), "http_error")
-        .when(~F.col("_data_ok"), "bad_body")
-        .when(is_event & ~F.col("in_theater"), "out_of_scope")
-        .when(missing, "missing_field")
-        .when(show_date.isNull(), "bad_date")
-        .when(_roster_is_bad(roster), "bad_roster")
-        .otherwise("valid")
-    )
-    empty_roster = F.array().cast(S.ROSTER)
-    typed_roster = F.coalesce(F.try_variant_get(roster, "$", S.ROSTER), empty_roster)
-    return fields.select(
-        *[c for c in attached.columns if c != "body"],
-        outcome.alias("outcome"),
-        "schedule_id",
+    typed_roster = F.coalesce(F.try_variant_get(roster, "$", S.ROSTER), F.array().cast(S.ROSTER))
+    return members.select(
+        *S.REQUEST_KEY, "status", "data_ok", "in_theater",
+        missing.alias("fields_missing"),
+        schedule_id.alias("schedule_id"),
         P.as_string(code).alias("code"),
         P.as_string(title).alias("title"),
         date_raw.alias("date_raw"),
-        show_date.alias("show_date"),
+        parse_instant(date_raw).alias("show_date"),
+        _roster_is_bad(roster).alias("roster_bad"),
         typed_roster.alias("roster"),
-        "in_theater",
+    )
+
+
+def evaluate(records: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each record with its detail's facts and its ``outcome``.
+
+    ``outcome`` is 'valid', 'out_of_scope' or a reject reason.  An event is out of scope
+    when its detail is readable and it is not held in the theatre; that test sits between
+    the body checks and the field checks, so a skipped event is never a reject.
+    """
+    joined = records.join(facts.withColumn("has_detail", F.lit(True)), on=S.REQUEST_KEY, how="left")
+    has_detail = F.coalesce(F.col("has_detail"), F.lit(False))
+    outcome = (
+        F.when(~has_detail, "no_detail")
+        .when(F.col("status").between(400, 599), "http_error")
+        .when(~F.col("data_ok"), "bad_body")
+        .when((F.col("schedule_type") == "EVENT") & ~F.col("in_theater"), "out_of_scope")
+        .when(F.col("fields_missing"), "missing_field")
+        .when(F.col("show_date").isNull(), "bad_date")
+        .when(F.col("roster_bad"), "bad_roster")
+        .otherwise("valid")
+    )
+    return joined.select(
+        *records.columns, has_detail.alias("has_detail"), "status", outcome.alias("outcome"),
+        "schedule_id", "code", "title", "date_raw", "show_date", "roster", "in_theater",
     )
 
 
@@ -174,4 +186,4 @@ def evaluate_landed(listing_responses: DataFrame, detail_responses: DataFrame) -
     from rostersync.sources.landed import scan_listings
 
     records = to_records(scan_listings(listing_responses))
-    return evaluate(attach_details(records, choose_details(detail_responses)))
+    return evaluate(records, detail_facts(choose_details(detail_responses)))

@@ -37,8 +37,8 @@ class RunPlan:
 
 def plan_run(listing_responses: DataFrame, detail_responses: DataFrame, state: State, date_compare: str = "instant") -> RunPlan:
     records = ingest.to_records(scan_listings(listing_responses))
-    # Only the responses some listed record asks for are parsed.
-    evaluated = ingest.evaluate(ingest.attach_details(records, ingest.choose_details(detail_responses)))
+    # Each chosen detail is parsed once, before the join with records.
+    evaluated = ingest.evaluate(records, ingest.detail_facts(ingest.choose_details(detail_responses)))
     valid, rejects = ingest.split_rejects(evaluated)
     changes = diff.changes(valid, state.shows, state.show_members, date_compare).select(*CHANGE_COLUMNS)
     return RunPlan(evaluated, valid, rejects, changes)
