@@ -107,3 +107,67 @@ def member_type_roster_mix(app: DataFrame, members: DataFrame) -> DataFrame:
     return typed.groupBy("year_month", F.coalesce("member_type", F.lit("unknown")).alias("member_type")).agg(
         F.count(F.lit(1)).alias("appearances")
     )
+
+
+# Expectations in DuckDB SQL over the stored tables.
+_APPEARANCES_SQL = """
+WITH app AS (
+  SELECT DISTINCT sm.schedule_id, sm.member_id, s.show_date, s.event_type,
+         strftime(s.show_date AT TIME ZONE 'UTC', '%Y-%m') AS year_month
+  FROM show_members sm JOIN shows s ON s.schedule_id = sm.schedule_id
+  WHERE s.show_date IS NOT NULL
+)
+"""
+
+MEMBER_MONTHLY_APPEARANCES_SQL = _APPEARANCES_SQL + """
+SELECT member_id, year_month, count(*) AS appearances,
+       sum(CASE WHEN event_type = 'EVENT' THEN 0 ELSE 1 END)::BIGINT AS shows,
+       sum(CASE WHEN event_type = 'EVENT' THEN 1 ELSE 0 END)::BIGINT AS events
+FROM app GROUP BY member_id, year_month
+"""
+
+TOP_MEMBERS_BY_MONTH_SQL = _APPEARANCES_SQL + """
+SELECT year_month, rank, member_id, appearances FROM (
+  SELECT year_month, member_id, count(*) AS appearances,
+         CAST(row_number() OVER (PARTITION BY year_month ORDER BY count(*) DESC, member_id) AS INTEGER) AS rank
+  FROM app GROUP BY year_month, member_id
+) WHERE rank <= 5
+"""
+
+MEMBER_FIRST_LAST_APPEARANCE_SQL = _APPEARANCES_SQL + """
+SELECT a.member_id, m.name, min(a.show_date) AS first_date, max(a.show_date) AS last_date,
+       arg_min(a.schedule_id, (a.show_date, a.schedule_id)) AS first_schedule_id, count(*) AS appearances
+FROM app a LEFT JOIN members m ON m.member_id = a.member_id
+GROUP BY a.member_id, m.name
+"""
+
+MEMBER_TYPE_ROSTER_MIX_SQL = _APPEARANCES_SQL + """
+SELECT a.year_month, COALESCE(m.member_type, 'unknown') AS member_type, count(*) AS appearances
+FROM app a LEFT JOIN members m ON m.member_id = a.member_id
+GROUP BY 1, 2
+"""
+
+ROSTER_SIZE_BY_MONTH_SQL = """
+WITH sizes AS (
+  SELECT s.schedule_id, strftime(s.show_date AT TIME ZONE 'UTC', '%Y-%m') AS year_month,
+         count(DISTINCT sm.member_id) AS size
+  FROM shows s LEFT JOIN show_members sm ON sm.schedule_id = s.schedule_id
+  WHERE s.show_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT year_month, count(*) AS schedules, count(*) FILTER (WHERE size = 0) AS empty_rosters,
+       avg(size) AS avg_size, CAST(max(size) AS INTEGER) AS max_size
+FROM sizes GROUP BY year_month
+"""
+
+EMPTY_ROSTER_SCHEDULES_SQL = """
+SELECT schedule_id, reference_code, strftime(show_date AT TIME ZONE 'UTC', '%Y-%m') AS year_month, event_type
+FROM shows s WHERE NOT EXISTS (SELECT 1 FROM show_members sm WHERE sm.schedule_id = s.schedule_id)
+"""
+
+TYPE_MIX_BY_MONTH_SQL = """
+SELECT strftime(show_date AT TIME ZONE 'UTC', '%Y-%m') AS year_month,
+       count(*) FILTER (WHERE event_type IS DISTINCT FROM 'EVENT') AS shows,
+       count(*) FILTER (WHERE event_type = 'EVENT') AS events,
+       (count(*) FILTER (WHERE event_type = 'EVENT')) / count(*) AS event_share
+FROM shows WHERE show_date IS NOT NULL GROUP BY 1
+"""

@@ -184,3 +184,65 @@ def member_name_drift(roster_elements: DataFrame, members: DataFrame) -> DataFra
         F.array_sort(F.collect_list(F.when(differs, F.col("name")))).alias("feed_names"),
         F.sum("_n").alias("mentions"),
     ).where(F.size("feed_names") > 0)
+
+
+# Expectations in DuckDB SQL over the landed and stored tables.
+HOT_CODES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY responses DESC, reference_code) AS INTEGER) AS rank,
+       reference_code, responses, responses / (SELECT count(*) FROM detail_responses) AS share
+FROM (SELECT reference_code, count(*) AS responses FROM detail_responses GROUP BY 1)
+ORDER BY responses DESC, reference_code LIMIT 10
+"""
+
+FETCH_STATUS_SUMMARY_SQL = """
+SELECT batch_id, endpoint, schedule_type, status, count(*) AS responses,
+       count(*) FILTER (WHERE body IS NULL) AS null_bodies
+FROM (SELECT batch_id, 'listing' AS endpoint, schedule_type, status, body FROM listing_responses
+      UNION ALL SELECT batch_id, 'detail', schedule_type, status, body FROM detail_responses)
+GROUP BY ALL
+"""
+
+DUPLICATE_RESPONSES_SQL = """
+SELECT batch_id, schedule_type, reference_code, count(*) AS responses,
+       count(DISTINCT (status, fetched_at, COALESCE(body, chr(0) || 'null'))) AS distinct_responses,
+       list_sort(list(DISTINCT status)) AS statuses
+FROM detail_responses GROUP BY ALL HAVING count(*) >= 2
+"""
+
+LATE_RESPONSES_SQL = """
+WITH starts AS (SELECT batch_id, min(fetched_at) AS start FROM listing_responses GROUP BY 1)
+SELECT d.batch_id, count(*) AS late_rows,
+       CAST(max(floor((epoch_us(d.fetched_at) - epoch_us(s.start)) / 1000000)) AS BIGINT) AS max_delay_seconds
+FROM detail_responses d JOIN starts s ON s.batch_id = d.batch_id
+WHERE epoch_us(d.fetched_at) - epoch_us(s.start) > CAST(21600000000 AS BIGINT)
+GROUP BY 1
+"""
+
+STATE_QUALITY_REPORT_SQL = """
+SELECT 'shows_null_title' AS check_name, count(*) FILTER (WHERE title IS NULL) AS failing FROM shows
+UNION ALL SELECT 'shows_null_date', count(*) FILTER (WHERE show_date IS NULL) FROM shows
+UNION ALL SELECT 'shows_null_type', count(*) FILTER (WHERE event_type IS NULL) FROM shows
+UNION ALL SELECT 'members_null_name', count(*) FILTER (WHERE name IS NULL) FROM members
+UNION ALL SELECT 'members_null_type', count(*) FILTER (WHERE member_type IS NULL) FROM members
+UNION ALL SELECT 'links_repeated', (SELECT count(*) FROM show_members) - (SELECT count(*) FROM (SELECT DISTINCT schedule_id, member_id FROM show_members))
+UNION ALL SELECT 'links_unknown_member', count(*) FROM show_members sm WHERE sm.member_id NOT IN (SELECT member_id FROM members)
+UNION ALL SELECT 'links_unknown_schedule', count(*) FROM show_members sm WHERE sm.schedule_id NOT IN (SELECT schedule_id FROM shows)
+"""
+
+DANGLING_LINKS_SQL = """
+SELECT schedule_id, member_id,
+       member_id NOT IN (SELECT member_id FROM members) AS missing_member,
+       schedule_id NOT IN (SELECT schedule_id FROM shows) AS missing_schedule,
+       count(*) AS links
+FROM show_members GROUP BY schedule_id, member_id
+HAVING member_id NOT IN (SELECT member_id FROM members) OR schedule_id NOT IN (SELECT schedule_id FROM shows)
+"""
+
+DUPLICATE_LINKS_SQL = """
+SELECT schedule_id, member_id, count(*) AS copies FROM show_members GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+MEMBERS_NEVER_LINKED_SQL = """
+SELECT member_id, name, member_type FROM members m
+WHERE NOT EXISTS (SELECT 1 FROM show_members sm WHERE sm.member_id = m.member_id)
+"""

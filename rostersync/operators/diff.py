@@ -166,3 +166,10 @@ def has_changes(changed: DataFrame) -> DataFrame:
     return counts.select(
         ((F.col("new_records") + F.col("updated_records")) > 0).alias("changed"), "new_records", "updated_records"
     )
+
+
+# Expectation in DuckDB SQL over the stored links.
+ROSTER_SETS_SQL = """
+SELECT schedule_id, list_sort(list(DISTINCT member_id)) AS member_ids
+FROM show_members GROUP BY schedule_id
+"""

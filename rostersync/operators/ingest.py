@@ -187,3 +187,15 @@ def evaluate_landed(listing_responses: DataFrame, detail_responses: DataFrame) -
 
     records = to_records(scan_listings(listing_responses))
     return evaluate(records, detail_facts(choose_details(detail_responses)))
+
+
+# Expectation in DuckDB SQL over the landed detail responses.
+DETAIL_RESPONSE_DEDUP_SQL = """
+SELECT batch_id, schedule_type, reference_code, status, fetched_at, body, responses
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY batch_id, schedule_type, reference_code) AS responses,
+         row_number() OVER (PARTITION BY batch_id, schedule_type, reference_code
+                            ORDER BY fetched_at DESC, status DESC, body DESC NULLS LAST) AS rn
+  FROM detail_responses
+) WHERE rn = 1
+"""
