@@ -456,3 +456,94 @@ def member_type_roster_mix(spark: SparkSession, root: str) -> DataFrame:
     """Appearances per month by stored member type."""
     t = Tables.open(spark, root)
     return _app.member_type_roster_mix(_appearances(t), t.members)
+
+
+# ---- end-to-end runs ----------------------------------------------------------------------------
+
+from rostersync.plans import publish as _publishing
+
+
+def _first_batch(t: Tables) -> int:
+    return t.listing_responses.agg(F.min("batch_id")).first()[0]
+
+
+def _median_batch(t: Tables) -> int:
+    return t.listing_responses.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY batch_id)")).first()[0]
+
+
+def _last_batch(t: Tables) -> int:
+    return t.listing_responses.agg(F.max("batch_id")).first()[0]
+
+
+def _run(spark: SparkSession, t: Tables, out: str, batches=None, snapshot_id: int | None = None) -> run.RunResult:
+    """One run over the listing rows of ``batches`` (a column predicate on batch_id) or all of them."""
+    listings, details = t.listing_responses, t.detail_responses
+    if batches is not None:
+        listings, details = listings.where(batches), details.where(batches)
+    snapshot_id = snapshot_id if snapshot_id is not None else _last_batch(t)
+    return run.execute_run(spark, listings, details, _state(t), f"{out}/state", snapshot_id, f"{out}/run-{snapshot_id}")
+
+
+def sync_batch(spark: SparkSession, root: str, b: int | None = None, out: str | None = None) -> DataFrame:
+    """Apply one landed batch: write rejects, a new state snapshot and the outbox; return its change rows."""
+    t = Tables.open(spark, root)
+    b = _first_batch(t) if b is None else b
+    out = out or work_dir(spark, "sync")
+    result = _run(spark, t, out, F.col("batch_id") == b, b)
+    return result.changes.select(*S.RECORD_KEY, "schedule_id", "status", "title_changed", "date_changed", "roster_changed")
+
+
+def sync_backfill(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply every landed batch as one run; per batch, what happened to its records."""
+    t = Tables.open(spark, root)
+    out = out or work_dir(spark, "backfill")
+    result = _run(spark, t, out)
+    batches = t.listing_responses.select("batch_id").distinct()
+    return run.batch_outcomes(result.records, result.changes, batches)
+
+
+def publish_if_changed(spark: SparkSession, root: str, target: str | None = None, out: str | None = None,
+                       cutoff=publish.DEFAULT_CUTOFF) -> DataFrame:
+    """Sync the whole input as one run, then rewrite month documents only if anything changed."""
+    t = Tables.open(spark, root)
+    out = out or work_dir(spark, "publish")
+    result = _run(spark, t, out)
+    if not diff.has_changes(result.changes).first()["changed"]:
+        return spark.createDataFrame([], "year_month string, document string")
+    docs = _publishing.documents_after_run(result.before, result.state, cutoff)
+    docs.write.mode("overwrite").parquet(f"{out}/documents-table")
+    docs = spark.read.parquet(f"{out}/documents-table")
+    _publishing.publish_documents(docs, target or f"{out}/documents")
+    return docs
+
+
+def daily_run(spark: SparkSession, root: str, b: int | None = None, out: str | None = None) -> DataFrame:
+    """The scheduled job for one landed batch: sync, notify, and republish when anything changed."""
+    t = Tables.open(spark, root)
+    b = _first_batch(t) if b is None else b
+    out = out or work_dir(spark, "daily")
+    result = _run(spark, t, out, F.col("batch_id") == b, b)
+    if diff.has_changes(result.changes).first()["changed"]:
+        docs = _publishing.documents_after_run(result.before, result.state)
+        _publishing.publish_documents(docs, f"{out}/documents")
+    return result.outbox.select("message_no", "kind", "content")
+
+
+def state_as_of_batch(spark: SparkSession, root: str, b: int | None = None, out: str | None = None) -> DataFrame:
+    """The shows table as it stood after batch ``b`` (default: the median batch), read from its snapshot."""
+    from rostersync.sources.state import complete_snapshots, read_snapshot
+
+    t = Tables.open(spark, root)
+    b = _median_batch(t) if b is None else b
+    out = out or work_dir(spark, "history")
+    if b not in complete_snapshots(spark, f"{out}/state"):
+        _run(spark, t, out, F.col("batch_id") <= b, b)
+    return read_snapshot(spark, f"{out}/state", b).shows
+
+
+def changed_months(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Months whose published document a run over the whole input changes."""
+    t = Tables.open(spark, root)
+    out = out or work_dir(spark, "changed")
+    result = _run(spark, t, out)
+    return _publishing.changed_months(result.before, result.state)

@@ -61,8 +61,10 @@ def run_outbox(changes: DataFrame, shows: DataFrame) -> DataFrame:
 
 @dataclass
 class RunResult:
+    records: DataFrame
     changes: DataFrame
     rejects: DataFrame
+    before: State
     state: State
     outbox: DataFrame
     snapshot: str
@@ -77,44 +79,58 @@ def execute_run(
     snapshot_id: int,
     run_dir: str,
 ) -> RunResult:
-    """Run one sync and write its outputs.  The run diffs against the newest complete
-    snapshot older than ``snapshot_id`` (or ``initial``), so replaying a run after a
-    crash compares with the state before it, never with its own result."""
+    """Run one sync and write its outputs.
+
+    The run diffs against the newest complete snapshot older than ``snapshot_id`` (or
+    ``initial``), so replaying a run after a crash compares with the state before it,
+    never with its own result; its own folders are overwritten, never appended to.
+    """
+    from rostersync.sources.state import read_snapshot
+
     before, _ = load_state(spark, state_root, initial, before=snapshot_id)
-    plan = plan_run(listing_responses, detail_responses, before)
+    records = ingest.to_records(scan_listings(listing_responses))
+    evaluated = ingest.evaluate(records, ingest.detail_facts(ingest.choose_details(detail_responses)))
+    evaluated.write.mode("overwrite").parquet(f"{run_dir}/records")
+    evaluated = spark.read.parquet(f"{run_dir}/records")
 
-    plan.changes.write.mode("overwrite").parquet(f"{run_dir}/changes")
-    plan.rejects.write.mode("overwrite").parquet(f"{run_dir}/rejects")
+    valid, rejects = ingest.split_rejects(evaluated)
+    rejects.write.mode("overwrite").parquet(f"{run_dir}/rejects")
+    diff.changes(valid, before.shows, before.show_members).select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(
+        f"{run_dir}/changes"
+    )
     changes = spark.read.parquet(f"{run_dir}/changes")
 
-    after = merged_state(before, changes)
-    snapshot = write_state(after, state_root, snapshot_id)
-    from rostersync.sources.state import read_snapshot
-
+    snapshot = write_state(merged_state(before, changes), state_root, snapshot_id)
     committed = read_snapshot(spark, state_root, snapshot_id)
     run_outbox(changes, before.shows).write.mode("overwrite").parquet(f"{run_dir}/outbox")
     return RunResult(
+        records=evaluated,
         changes=changes,
         rejects=spark.read.parquet(f"{run_dir}/rejects"),
+        before=before,
         state=committed,
         outbox=spark.read.parquet(f"{run_dir}/outbox"),
         snapshot=snapshot,
     )
 
 
-def batch_outcomes(evaluated: DataFrame, changes: DataFrame) -> DataFrame:
+def batch_outcomes(evaluated: DataFrame, changes: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch: records, and how many came out of scope, rejected, new, updated, unchanged."""
-    outcomes = evaluated.join(
-        changes.select(*S.RECORD_KEY, "status"), S.RECORD_KEY, "left"
+    outcomes = evaluated.select(*S.RECORD_KEY, "outcome").join(
+        changes.select(*S.RECORD_KEY, F.col("status").alias("_status")), S.RECORD_KEY, "left"
     ).select(
         "batch_id",
-        F.when(F.col("outcome") == "valid", F.col("status")).otherwise(
+        F.when(F.col("outcome") == "valid", F.col("_status")).otherwise(
             F.when(F.col("outcome") == "out_of_scope", "out_of_scope").otherwise("rejected")
         ).alias("o"),
     )
     def n(label):
         return F.sum(F.when(F.col("o") == label, 1).otherwise(0)).cast("bigint").alias(label)
 
-    return outcomes.groupBy("batch_id").agg(
+    counts = outcomes.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("records"), n("out_of_scope"), n("rejected"), n("new"), n("updated"), n("unchanged")
     )
+    columns = ["records", "out_of_scope", "rejected", "new", "updated", "unchanged"]
+    return batches.join(counts, "batch_id", "left").select(
+        "batch_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in columns]
+    )
