@@ -547,3 +547,35 @@ def changed_months(spark: SparkSession, root: str, out: str | None = None) -> Da
     out = out or work_dir(spark, "changed")
     result = _run(spark, t, out)
     return _publishing.changed_months(result.before, result.state)
+
+
+# ---- streams ----------------------------------------------------------------------------------
+
+from rostersync.streaming import landed as _landed_streams
+from rostersync.streaming import sync as _sync_stream
+
+
+def listing_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream landed listings into a decoded entry table, once per entry across restarts."""
+    out = out or work_dir(spark, "listing-stream")
+    return _landed_streams.listing_stream_ingest(spark, root, f"{out}/entries", f"{out}/checkpoint")
+
+
+def detail_stream_dedup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream landed detail responses into a table without identical repeats."""
+    out = out or work_dir(spark, "detail-stream")
+    return _landed_streams.detail_stream_dedup(spark, root, f"{out}/details", f"{out}/checkpoint")
+
+
+def response_volume_windows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Hourly counts of landed detail responses by type and status class, from a stream."""
+    out = out or work_dir(spark, "volume-stream")
+    return _landed_streams.response_volume_windows(spark, root, f"{out}/counts", f"{out}/checkpoint")
+
+
+def sync_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply landed listing batches as they arrive; returns the shows table after all of them."""
+    t = Tables.open(spark, root)
+    out = out or work_dir(spark, "sync-stream")
+    state = _sync_stream.sync_stream(spark, root, t.detail_responses, _state(t), out, f"{out}/checkpoint")
+    return state.shows

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from rostersync import schemas as S
 from rostersync.functions.dates import iso_text
@@ -64,3 +64,31 @@ def outbox(digest: DataFrame, updates: DataFrame) -> DataFrame:
         F.col("_no").cast("int").alias("message_no"), "kind", "content",
         F.to_json(F.struct("content")).alias("payload"),
     )
+
+
+def outbox_by_batch(changed: DataFrame) -> DataFrame:
+    """Notification rows per landed batch, as if each batch were its own run.
+
+    Within a run that spans batches in order, a record is 'new' exactly when it would be
+    new in its own batch's run, so one change log yields every batch's messages.  Each
+    batch numbers its messages from 1: the digest first, then updates in processing order.
+    """
+    new = changed.where(F.col("status") == "new").groupBy(
+        "batch_id", F.substring("date_raw", 1, 7).alias("payload_month")
+    ).agg(F.count(F.lit(1)).alias("new_count"))
+    line = F.concat(F.lit("- "), F.col("payload_month"), F.lit(": "), F.col("new_count").cast("string"), F.lit(" new schedules"))
+    digests = new.groupBy("batch_id").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("payload_month"), line.alias("line")))).alias("_lines")
+    ).select(
+        "batch_id", F.lit(0).alias("kind_rank"), F.lit(0).alias("year"), F.lit(0).alias("month"),
+        F.lit(0).alias("type_rank"), F.lit(0).alias("position"), F.lit("digest").alias("kind"),
+        F.concat_ws("\n", F.lit(DIGEST_HEADER), F.array_join(F.transform("_lines", lambda x: x["line"]), "\n")).alias("content"),
+    )
+    updates = update_messages(changed).select(
+        "batch_id", F.lit(1).alias("kind_rank"), "year", "month", "type_rank", "position", F.lit("update").alias("kind"), "content"
+    )
+    order = Window.partitionBy("batch_id").orderBy("kind_rank", "year", "month", "type_rank", "position")
+    return digests.unionByName(updates).select(
+        "batch_id", F.row_number().over(order).cast("int").alias("message_no"), "kind", "content",
+        F.to_json(F.struct("content")).alias("payload"),
+    )

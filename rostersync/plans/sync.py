@@ -78,9 +78,13 @@ def execute_run(
     state_root: str,
     snapshot_id: int,
     run_dir: str,
+    after_commit=None,
 ) -> RunResult:
     """Run one sync and write its outputs.
 
+    ``after_commit``, if given, is called with the snapshot id once the snapshot is
+    complete and before the outbox is written.
+
     The run diffs against the newest complete snapshot older than ``snapshot_id`` (or
     ``initial``), so replaying a run after a crash compares with the state before it,
     never with its own result; its own folders are overwritten, never appended to.
@@ -102,6 +106,8 @@ def execute_run(
 
     snapshot = write_state(merged_state(before, changes), state_root, snapshot_id)
     committed = read_snapshot(spark, state_root, snapshot_id)
+    if after_commit is not None:
+        after_commit(snapshot_id)
     run_outbox(changes, before.shows).write.mode("overwrite").parquet(f"{run_dir}/outbox")
     return RunResult(
         records=evaluated,
