@@ -579,3 +579,50 @@ def sync_stream(spark: SparkSession, root: str, out: str | None = None) -> DataF
     out = out or work_dir(spark, "sync-stream")
     state = _sync_stream.sync_stream(spark, root, t.detail_responses, _state(t), out, f"{out}/checkpoint")
     return state.shows
+
+
+# ---- co-appearance graph, sketches and the review-trained model ----------------------------------
+
+from rostersync.operators import graph, model, sketches
+
+
+def member_co_appearance_pairs(spark: SparkSession, root: str, min_shared: int = 2) -> DataFrame:
+    """Pairs of members who performed together, with shared schedules and Jaccard similarity."""
+    return graph.co_appearance_pairs(_appearances(Tables.open(spark, root)), min_shared)
+
+
+def co_appearance_components(spark: SparkSession, root: str, min_shared: int = 3) -> DataFrame:
+    """Clusters of members connected by repeated joint appearances."""
+    return graph.components_with_sizes(_appearances(Tables.open(spark, root)), min_shared)
+
+
+def member_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Members ranked by weighted co-appearance centrality."""
+    return graph.weighted_rank(_appearances(Tables.open(spark, root)))
+
+
+def approx_distinct_members_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct members appearing per month."""
+    return sketches.approx_distinct_members_by_month(_appearances(Tables.open(spark, root)))
+
+
+def approx_roster_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate roster size quantiles per month."""
+    t = Tables.open(spark, root)
+    return sketches.approx_roster_size_quantiles(t.shows, t.show_members)
+
+
+def approx_heavy_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Codes that dominate the landed detail responses, from one pass of small summaries."""
+    return sketches.approx_heavy_codes(Tables.open(spark, root).detail_responses)
+
+
+def approx_similar_members(spark: SparkSession, root: str) -> DataFrame:
+    """Member pairs with very similar schedule sets, found by MinHash LSH."""
+    return sketches.approx_similar_members(_appearances(Tables.open(spark, root)))
+
+
+def in_theater_flag_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each event took place in the theatre, and events the source likely mislabels."""
+    t = Tables.open(spark, root)
+    return model.in_theater_flag_model(t.detail_responses, t.event_reviews)

@@ -22,3 +22,19 @@ def rank_in_order(df: DataFrame, segment_cols: list[str], order_col: str, out: s
         .withColumn(out, (F.col("_offset") + F.col("_local_rank")).cast("bigint"))
         .drop("_offset", "_local_rank")
     )
+
+
+def rank_globally(df: DataFrame, order: list, out: str) -> DataFrame:
+    """Add ``out``: the 1-based rank in ``order`` (a total order), computed by a range-partitioned
+    sort, a row number inside each range, and start offsets from the per-range counts."""
+    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    numbered = ranged.withColumn("_local_rank", local)
+    sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return (
+        numbered.join(offsets, "_range")
+        .withColumn(out, (F.col("_offset") + F.col("_local_rank")).cast("bigint"))
+        .drop("_range", "_offset", "_local_rank")
+    )
