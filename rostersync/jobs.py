@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rostersync import schemas as S
-from rostersync.operators import diff, ingest, merge, publish, report
+from rostersync.operators import appearances as _app
+from rostersync.operators import audit, diff, graph, history, ingest, merge, model, publish, report, sketches
+from rostersync.plans import publish as _publishing
 from rostersync.plans import sync as run
+from rostersync.streaming import landed as _landed_streams
+from rostersync.streaming import sync as _sync_stream
 from rostersync.session import work_dir
 from rostersync.sources import documents, landed
 from rostersync.sources.state import State
@@ -294,9 +298,6 @@ def read_member_directory(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- audits of landed responses and stored tables -------------------------------------------
 
-from rostersync.operators import appearances as _app
-from rostersync.operators import audit, history
-
 
 def hot_codes(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The reference codes with the most landed detail responses."""
@@ -460,8 +461,6 @@ def member_type_roster_mix(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- end-to-end runs ----------------------------------------------------------------------------
 
-from rostersync.plans import publish as _publishing
-
 
 def _first_batch(t: Tables) -> int:
     return t.listing_responses.agg(F.min("batch_id")).first()[0]
@@ -551,9 +550,6 @@ def changed_months(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 # ---- streams ----------------------------------------------------------------------------------
 
-from rostersync.streaming import landed as _landed_streams
-from rostersync.streaming import sync as _sync_stream
-
 
 def listing_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream landed listings into a decoded entry table, once per entry across restarts."""
@@ -583,8 +579,6 @@ def sync_stream(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 # ---- co-appearance graph, sketches and the review-trained model ----------------------------------
 
-from rostersync.operators import graph, model, sketches
-
 
 def member_co_appearance_pairs(spark: SparkSession, root: str, min_shared: int = 2) -> DataFrame:
     """Pairs of members who performed together, with shared schedules and Jaccard similarity."""

@@ -38,3 +38,21 @@ def rank_globally(df: DataFrame, order: list, out: str) -> DataFrame:
         .withColumn(out, (F.col("_offset") + F.col("_local_rank")).cast("bigint"))
         .drop("_range", "_offset", "_local_rank")
     )
+
+
+def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], out: str) -> DataFrame:
+    """Add ``out``: the 1-based rank inside each group by ``order_cols`` (a total order within
+    the group).  A large group is spread over several ranges of a range-partitioned sort; each
+    range numbers its rows and offsets come from the earlier ranges' counts for that group."""
+    keys = [*group_cols, *order_cols]
+    ranged = df.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id())
+    local = F.row_number().over(Window.partitionBy("_range", *group_cols).orderBy(*order_cols))
+    numbered = ranged.withColumn("_local_rank", local)
+    sizes = numbered.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group_cols, "_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return (
+        numbered.join(offsets, [*group_cols, "_range"])
+        .withColumn(out, (F.col("_offset") + F.col("_local_rank")).cast("bigint"))
+        .drop("_range", "_offset", "_local_rank")
+    )

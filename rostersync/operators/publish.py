@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from rostersync.functions.dates import epoch_seconds, month_key
 from rostersync.functions.jsontext import json_string, schedule_row
+from rostersync.operators.ordering import rank_within
 
 DEFAULT_CUTOFF = _dt.datetime(2024, 1, 1, tzinfo=_dt.timezone.utc)
 
@@ -71,9 +72,13 @@ def published_rows(shows: DataFrame, show_members: DataFrame, members: DataFrame
 
 
 def order_schedules(rows: DataFrame) -> DataFrame:
-    """Add the 0-based ``position`` within each month by date, ties by id."""
-    w = Window.partitionBy("year_month").orderBy("show_date", "schedule_id")
-    return rows.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
+    """Add the 0-based ``position`` within each month by date, ties by id.
+
+    Positions come from a range-partitioned sort, so a month larger than one task can hold
+    is numbered across several tasks.
+    """
+    ranked = rank_within(rows, ["year_month"], ["show_date", "schedule_id"], "_rank")
+    return ranked.withColumn("position", (F.col("_rank") - 1).cast("int")).drop("_rank")
 
 
 def month_lines(ordered: DataFrame) -> DataFrame:
