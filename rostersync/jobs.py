@@ -84,11 +84,13 @@ def in_scope(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def split_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected records with the first reason that applies."""
+def split_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rejected records with the first reason that applies, written to a rejects table."""
     t = Tables.open(spark, root)
     _, rejects = ingest.split_rejects(ingest.evaluate_landed(t.listing_responses, t.detail_responses))
-    return rejects
+    out = out or work_dir(spark, "rejects")
+    rejects.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def normalize_details(spark: SparkSession, root: str) -> DataFrame:
@@ -170,22 +172,24 @@ def last_write_wins(spark: SparkSession, root: str) -> DataFrame:
     return merge.last_write_wins(_valid(Tables.open(spark, root)))
 
 
-def upsert_shows(spark: SparkSession, root: str) -> DataFrame:
-    """The shows table after merging the run."""
+def _merged_state(spark: SparkSession, root: str, out: str | None) -> State:
     t = Tables.open(spark, root)
-    return merge.upsert_shows(t.shows, _valid(t))
+    return _run(spark, t, out or work_dir(spark, "merge")).state
 
 
-def replace_rosters(spark: SparkSession, root: str) -> DataFrame:
-    """The link table after merging the run."""
-    t = Tables.open(spark, root)
-    return merge.replace_rosters(t.show_members, _changes(t))
+def upsert_shows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The shows table after merging the whole input as one run, read from the written snapshot."""
+    return _merged_state(spark, root, out).shows
 
 
-def upsert_members(spark: SparkSession, root: str) -> DataFrame:
-    """The members table after merging the run."""
-    t = Tables.open(spark, root)
-    return merge.upsert_members(t.members, _changes(t))
+def replace_rosters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The link table after merging the whole input as one run, read from the written snapshot."""
+    return _merged_state(spark, root, out).show_members
+
+
+def upsert_members(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The members table after merging the whole input as one run, read from the written snapshot."""
+    return _merged_state(spark, root, out).members
 
 
 def update_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -201,8 +205,7 @@ def new_data_digest(spark: SparkSession, root: str) -> DataFrame:
 def outbox(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Notification rows of the whole input as one run, written after the state is committed."""
     t = Tables.open(spark, root)
-    out = out or work_dir(spark, "sync")
-    result = run.execute_run(spark, t.listing_responses, t.detail_responses, _state(t), f"{out}/state", 1, f"{out}/run")
+    result = _run(spark, t, out or work_dir(spark, "sync"))
     return result.outbox.select("message_no", "kind", "content", "payload")
 
 
@@ -249,14 +252,21 @@ def month_documents(spark: SparkSession, root: str, cutoff=publish.DEFAULT_CUTOF
 
 
 def month_documents_jsonl(spark: SparkSession, root: str, cutoff=publish.DEFAULT_CUTOFF, out: str | None = None) -> DataFrame:
-    """Months as JSON Lines: one line per schedule, many files per month, lines in position order."""
+    """Months as JSON Lines: one line per schedule, many files per month, lines in position order.
+
+    The lines are kept as a table (with month and position) and published as text files
+    under ``<out>/jsonl/year_month=<yyyy-MM>/``.
+    """
     lines = _lines(Tables.open(spark, root), cutoff)
     out = out or work_dir(spark, "jsonl")
+    ordered = lines.repartitionByRange("year_month", "position").sortWithinPartitions("year_month", "position")
+    ordered.write.mode("overwrite").partitionBy("year_month").parquet(f"{out}/table")
+    table = spark.read.parquet(f"{out}/table")
     (
-        lines.repartitionByRange("year_month", "position").sortWithinPartitions("year_month", "position")
-        .write.mode("overwrite").partitionBy("year_month").parquet(out)
+        table.repartitionByRange("year_month", "position").sortWithinPartitions("year_month", "position")
+        .select("year_month", "line").write.mode("overwrite").partitionBy("year_month").text(f"{out}/jsonl")
     )
-    return spark.read.parquet(out).select("year_month", "position", "schedule_id", "line")
+    return table.select("year_month", "position", "schedule_id", "line")
 
 
 def write_month_documents(spark: SparkSession, root: str, target: str | None = None, cutoff=publish.DEFAULT_CUTOFF) -> DataFrame:
