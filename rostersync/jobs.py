@@ -89,7 +89,7 @@ def split_rejects(spark: SparkSession, root: str, out: str | None = None) -> Dat
     t = Tables.open(spark, root)
     _, rejects = ingest.split_rejects(ingest.evaluate_landed(t.listing_responses, t.detail_responses))
     out = out or work_dir(spark, "rejects")
-    rejects.write.mode("overwrite").parquet(out)
+    rejects.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -260,11 +260,11 @@ def month_documents_jsonl(spark: SparkSession, root: str, cutoff=publish.DEFAULT
     lines = _lines(Tables.open(spark, root), cutoff)
     out = out or work_dir(spark, "jsonl")
     ordered = lines.repartitionByRange("year_month", "position").sortWithinPartitions("year_month", "position")
-    ordered.write.mode("overwrite").partitionBy("year_month").parquet(f"{out}/table")
+    ordered.write.mode("errorifexists").partitionBy("year_month").parquet(f"{out}/table")
     table = spark.read.parquet(f"{out}/table")
     (
         table.repartitionByRange("year_month", "position").sortWithinPartitions("year_month", "position")
-        .select("year_month", "line").write.mode("overwrite").partitionBy("year_month").text(f"{out}/jsonl")
+        .select("year_month", "line").write.mode("errorifexists").partitionBy("year_month").text(f"{out}/jsonl")
     )
     return table.select("year_month", "position", "schedule_id", "line")
 
@@ -520,7 +520,7 @@ def publish_if_changed(spark: SparkSession, root: str, target: str | None = None
     if not diff.has_changes(result.changes).first()["changed"]:
         return spark.createDataFrame([], "year_month string, document string")
     docs = _publishing.documents_after_run(result.before, result.state, cutoff)
-    docs.write.mode("overwrite").parquet(f"{out}/documents-table")
+    docs.write.mode("errorifexists").parquet(f"{out}/documents-table")
     docs = spark.read.parquet(f"{out}/documents-table")
     _publishing.publish_documents(docs, target or f"{out}/documents")
     return docs

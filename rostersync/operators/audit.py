@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from rostersync import schemas as S
 from rostersync.functions import payload as P
+from rostersync.sources.landed import LISTING_ENTRIES_SQL
 
 
 def hot_codes(detail_responses: DataFrame, k: int = 10) -> DataFrame:
@@ -246,3 +247,24 @@ MEMBERS_NEVER_LINKED_SQL = """
 SELECT member_id, name, member_type FROM members m
 WHERE NOT EXISTS (SELECT 1 FROM show_members sm WHERE sm.member_id = m.member_id)
 """
+
+LISTING_DETAIL_RECONCILIATION_SQL = f"""
+WITH listed AS (
+  SELECT DISTINCT batch_id, schedule_type, reference_code FROM ({LISTING_ENTRIES_SQL})
+  WHERE reference_code IS NOT NULL AND length(reference_code) > 0
+), landed AS (
+  SELECT batch_id, schedule_type, reference_code, count(*) AS n FROM detail_responses GROUP BY ALL
+), keyed AS (
+  SELECT coalesce(l.batch_id, d.batch_id) AS batch_id, coalesce(l.schedule_type, d.schedule_type) AS schedule_type,
+         l.reference_code IS NOT NULL AS is_listed, d.reference_code IS NOT NULL AS is_landed, coalesce(d.n, 0) AS n
+  FROM listed l FULL JOIN landed d
+    ON l.batch_id = d.batch_id AND l.schedule_type = d.schedule_type AND l.reference_code = d.reference_code
+)
+SELECT batch_id, schedule_type,
+       count(*) FILTER (WHERE is_listed) AS listed_keys,
+       count(*) FILTER (WHERE is_landed) AS landed_keys,
+       count(*) FILTER (WHERE is_listed AND NOT is_landed) AS missing,
+       count(*) FILTER (WHERE is_landed AND NOT is_listed) AS orphans,
+       CAST(sum(n) AS BIGINT) AS landed_rows
+FROM keyed GROUP BY 1, 2
+"""

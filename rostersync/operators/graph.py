@@ -126,3 +126,19 @@ def weighted_rank(app: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
             scores = updated
     ranked = rank_globally(scores, [F.col("score").desc(), F.col("member_id").asc()], "rank")
     return ranked.select("member_id", "score", F.col("rank").cast("int").alias("rank"))
+
+
+# Expectation in DuckDB SQL over the stored tables, used to test co_appearance_pairs.
+MEMBER_CO_APPEARANCE_PAIRS_SQL = """
+WITH app AS (
+  SELECT DISTINCT sm.schedule_id, sm.member_id
+  FROM show_members sm JOIN shows s ON s.schedule_id = sm.schedule_id WHERE s.show_date IS NOT NULL
+), sizes AS (SELECT member_id, count(*) AS n FROM app GROUP BY 1),
+pairs AS (
+  SELECT a.member_id AS member_a, b.member_id AS member_b, count(*) AS shared
+  FROM app a JOIN app b ON a.schedule_id = b.schedule_id AND a.member_id < b.member_id GROUP BY 1, 2
+)
+SELECT member_a, member_b, shared, shared / (sa.n + sb.n - shared) AS jaccard
+FROM pairs JOIN sizes sa ON sa.member_id = member_a JOIN sizes sb ON sb.member_id = member_b
+WHERE shared >= 2
+"""

@@ -15,6 +15,7 @@ from rostersync import schemas as S
 from rostersync.functions import payload as P
 from rostersync.functions.dates import parse_instant
 from rostersync.operators.ordering import rank_in_order
+from rostersync.sources.landed import LISTING_ENTRIES_SQL
 
 def type_rank() -> Column:
     return F.when(F.col("schedule_type") == "SHOW", 0).when(F.col("schedule_type") == "EVENT", 1)
@@ -199,3 +200,22 @@ FROM (
   FROM detail_responses
 ) WHERE rn = 1
 """
+
+SELECT_PERIOD_SQL = f"""
+SELECT * FROM ({LISTING_ENTRIES_SQL}) WHERE year = 2025 AND month = 3
+"""
+
+DROP_BLANK_CODES_SQL = f"""
+SELECT * FROM ({LISTING_ENTRIES_SQL}) WHERE reference_code IS NOT NULL AND length(reference_code) > 0
+"""
+
+UNION_FEEDS_SQL = f"""
+WITH records AS (
+  SELECT batch_id, year, month, CASE schedule_type WHEN 'SHOW' THEN 0 WHEN 'EVENT' THEN 1 END AS type_rank,
+         position, schedule_type, reference_code
+  FROM ({DROP_BLANK_CODES_SQL})
+)
+SELECT batch_id, year, month, type_rank, position, schedule_type, reference_code,
+       row_number() OVER (ORDER BY batch_id, year, month, type_rank, position) AS seq_no
+FROM records
+"""

@@ -5,7 +5,8 @@ Each statement states independently what a job returns; tests run both and compa
 
 from __future__ import annotations
 
-from rostersync.operators import appearances, audit, diff, ingest, publish
+from rostersync.operators import appearances, audit, diff, graph, ingest, publish
+from rostersync.sources import landed
 
 
 def all_sql() -> dict[str, str]:
@@ -32,4 +33,10 @@ def all_sql() -> dict[str, str]:
         "dangling_links": audit.DANGLING_LINKS_SQL,
         "duplicate_links": audit.DUPLICATE_LINKS_SQL,
         "members_never_linked": audit.MEMBERS_NEVER_LINKED_SQL,
+        "listing_detail_reconciliation": audit.LISTING_DETAIL_RECONCILIATION_SQL,
+        "scan_listings": landed.LISTING_ENTRIES_SQL,
+        "select_period": ingest.SELECT_PERIOD_SQL,
+        "drop_blank_codes": ingest.DROP_BLANK_CODES_SQL,
+        "union_feeds": ingest.UNION_FEEDS_SQL,
+        "member_co_appearance_pairs": graph.MEMBER_CO_APPEARANCE_PAIRS_SQL,
     }

@@ -10,6 +10,7 @@ Order of writes, each to its own folder under the run's work folder or state roo
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -87,19 +88,22 @@ def execute_run(
 
     The run diffs against the newest complete snapshot older than ``snapshot_id`` (or
     ``initial``), so replaying a run after a crash compares with the state before it,
-    never with its own result; its own folders are overwritten, never appended to.
+    never with its own result.  A snapshot already completed by an earlier attempt is
+    reused as it is.
     """
     from rostersync.sources.state import read_snapshot
 
     before, _ = load_state(spark, state_root, initial, before=snapshot_id)
+    # Each attempt writes into its own folder, so a retry never deletes an earlier attempt's files.
+    run_dir = f"{run_dir}/attempt={uuid.uuid4().hex[:12]}"
     records = ingest.to_records(scan_listings(listing_responses))
     evaluated = ingest.evaluate(records, ingest.detail_facts(ingest.choose_details(detail_responses)))
-    evaluated.write.mode("overwrite").parquet(f"{run_dir}/records")
+    evaluated.write.mode("errorifexists").parquet(f"{run_dir}/records")
     evaluated = spark.read.parquet(f"{run_dir}/records")
 
     valid, rejects = ingest.split_rejects(evaluated)
-    rejects.write.mode("overwrite").parquet(f"{run_dir}/rejects")
-    diff.changes(valid, before.shows, before.show_members).select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(
+    rejects.write.mode("errorifexists").parquet(f"{run_dir}/rejects")
+    diff.changes(valid, before.shows, before.show_members).select(*CHANGE_COLUMNS).write.mode("errorifexists").parquet(
         f"{run_dir}/changes"
     )
     changes = spark.read.parquet(f"{run_dir}/changes")
@@ -108,7 +112,7 @@ def execute_run(
     committed = read_snapshot(spark, state_root, snapshot_id)
     if after_commit is not None:
         after_commit(snapshot_id)
-    run_outbox(changes, before.shows).write.mode("overwrite").parquet(f"{run_dir}/outbox")
+    run_outbox(changes, before.shows).write.mode("errorifexists").parquet(f"{run_dir}/outbox")
     return RunResult(
         records=evaluated,
         changes=changes,

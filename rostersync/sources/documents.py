@@ -51,7 +51,7 @@ def write_keyed_text(df: DataFrame, key_col: str, text_col: str, target: str, su
     staging = f"{target.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     (
         df.select(key_col, text_col).repartition(key_col)
-        .write.partitionBy(key_col).mode("overwrite").option("compression", "none").text(staging)
+        .write.partitionBy(key_col).mode("errorifexists").option("compression", "none").text(staging)
     )
     return _publish_staged(spark, staging, target.rstrip("/"), suffix)
 

@@ -46,3 +46,26 @@ def scan_details(detail_responses: DataFrame) -> DataFrame:
         error.alias("error"),
         F.when(error.isNull(), F.to_json(P.member(F.col("_v"), "$.data"))).alias("data_json"),
     )
+
+
+# Expectation in DuckDB SQL over the landed listing responses: one row per listed entry.
+LISTING_ENTRIES_SQL = """
+WITH parsed AS (
+  SELECT batch_id, schedule_type, year, month, try_cast(body AS JSON) AS j
+  FROM listing_responses WHERE status = 200
+), arrays AS (
+  SELECT batch_id, schedule_type, year, month, j -> 'data' AS data
+  FROM parsed WHERE json_type(j) = 'OBJECT' AND json_type(j -> 'data') = 'ARRAY'
+), numbered AS (
+  SELECT batch_id, schedule_type, year, month, data,
+         unnest(range(CAST(json_array_length(data) AS BIGINT))) AS i
+  FROM arrays
+), entries AS (
+  SELECT batch_id, schedule_type, year, month, CAST(i AS INTEGER) AS position,
+         json_extract(data, '$[' || i || ']') AS entry
+  FROM numbered
+)
+SELECT batch_id, schedule_type, year, month, position,
+       CASE WHEN json_type(entry -> 'reference_code') = 'VARCHAR' THEN entry ->> 'reference_code' END AS reference_code
+FROM entries
+"""

@@ -1,12 +1,14 @@
-"""Stored state as numbered snapshots: ``<root>/snapshot=<id>/{shows,members,show_members}``.
+"""Stored state as numbered snapshots: ``<root>/snapshot=<id>/<attempt>/{shows,members,show_members}``.
 
 A snapshot counts only once its ``_COMPLETE`` marker exists, written after all three
-tables, so a job that dies mid-write leaves no half state behind.  Parquet has no MERGE,
-so each merge writes a new snapshot rather than updating files in place.
+tables and naming the attempt folder that holds them, so a job that dies mid-write leaves
+no half state behind and a retry never deletes an earlier attempt's files.  Parquet has
+no MERGE, so each merge writes a new snapshot rather than updating files in place.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,29 +50,46 @@ def complete_snapshots(spark: SparkSession, root: str) -> list[int]:
     return sorted(ids)
 
 
+def _attempt(spark: SparkSession, root: str, snapshot_id: int) -> str:
+    """The attempt folder named by a snapshot's marker."""
+    jvm, p, fs = _fs(spark, f"{snapshot_path(root, snapshot_id)}/{MARKER}")
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine().strip()
+    finally:
+        stream.close()
+
+
 def load_state(spark: SparkSession, root: str, initial: State, before: int | None = None) -> tuple[State, int | None]:
     """The newest complete snapshot (with id below ``before`` when given), else ``initial``."""
     ids = [i for i in complete_snapshots(spark, root) if before is None or i < before]
     if not ids:
         return initial, None
-    path = snapshot_path(root, ids[-1])
-    tables = {
-        name: spark.read.schema(schemas.TABLES[name]).parquet(f"{path}/{name}") for name in STATE_TABLES
-    }
-    return State(**tables), ids[-1]
+    return read_snapshot(spark, root, ids[-1]), ids[-1]
 
 
 def write_state(state: State, root: str, snapshot_id: int) -> str:
-    """Write the three tables as one snapshot, then mark it complete."""
+    """Write the three tables as one snapshot, then mark it complete.
+
+    If the snapshot is already complete (an earlier attempt got that far), it is kept.
+    """
     spark = state.shows.sparkSession
-    path = snapshot_path(root, snapshot_id)
+    if snapshot_id in complete_snapshots(spark, root):
+        return snapshot_path(root, snapshot_id)
+    attempt = uuid.uuid4().hex[:12]
+    path = f"{snapshot_path(root, snapshot_id)}/{attempt}"
     for name in STATE_TABLES:
-        getattr(state, name).write.mode("overwrite").parquet(f"{path}/{name}")
-    jvm, p, fs = _fs(spark, f"{path}/{MARKER}")
-    fs.create(p, True).close()
-    return path
+        getattr(state, name).write.mode("errorifexists").parquet(f"{path}/{name}")
+    jvm, p, fs = _fs(spark, f"{snapshot_path(root, snapshot_id)}/{MARKER}")
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(attempt + "\n", "utf-8"))
+    finally:
+        out.close()
+    return snapshot_path(root, snapshot_id)
 
 
 def read_snapshot(spark: SparkSession, root: str, snapshot_id: int) -> State:
-    path = snapshot_path(root, snapshot_id)
+    path = f"{snapshot_path(root, snapshot_id)}/{_attempt(spark, root, snapshot_id)}"
     return State(**{n: spark.read.schema(schemas.TABLES[n]).parquet(f"{path}/{n}") for n in STATE_TABLES})

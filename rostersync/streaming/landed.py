@@ -7,6 +7,8 @@ it wrote instead of adding to it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rostersync import schemas
@@ -66,8 +68,9 @@ def response_volume_windows(spark: SparkSession, landing: str, table: str, check
     """Responses per UTC hour of landing, schedule type and status class, counting late rows too.
 
     The running counts are emitted in update mode; each micro-batch writes its updated rows
-    into its own ``epoch=<id>`` folder (overwritten on replay), and the current value of a
-    window is the one from the newest epoch.
+    into a folder of its own under ``epoch=<id>``, and the current value of a window is the
+    one from the newest epoch.  A replayed epoch recomputes the same counts, so reading any
+    of its attempts gives the same answer.
     """
     details = read_landed(spark, landing, "detail_responses")
     counts = details.groupBy(
@@ -77,7 +80,7 @@ def response_volume_windows(spark: SparkSession, landing: str, table: str, check
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         batch.select(
             F.col("w.start").alias("window_start"), "schedule_type", "status_class", "responses"
-        ).write.mode("overwrite").parquet(f"{table}/epoch={epoch_id:012d}")
+        ).write.mode("errorifexists").parquet(f"{table}/epoch={epoch_id:012d}/attempt={uuid.uuid4().hex[:12]}")
 
     query = (
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -90,5 +93,5 @@ def response_volume_windows(spark: SparkSession, landing: str, table: str, check
 def current_window_counts(spark: SparkSession, table: str) -> DataFrame:
     """The newest count of each window from the per-epoch folders."""
     rows = spark.read.parquet(table)
-    latest = F.max_by("responses", "epoch")
+    latest = F.max_by("responses", F.struct("epoch", "attempt"))
     return rows.groupBy("window_start", "schedule_type", "status_class").agg(latest.cast("bigint").alias("responses"))
