@@ -33,3 +33,8 @@ def iso_text(ts: Column) -> Column:
     micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
     fraction = F.when(micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit(""))
     return F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), fraction, F.lit("+00:00"))
+
+
+def payload_month(date_text: Column) -> Column:
+    """yyyy-MM as written in the payload's own date text, in its own offset."""
+    return F.substring(date_text, 1, 7)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from rostersync import schemas as S
-from rostersync.functions.dates import iso_text
+from rostersync.functions.dates import iso_text, payload_month
 
 def empty_ids() -> Column:
     return F.array().cast("array<bigint>")
@@ -154,7 +154,7 @@ def new_schedules(valid: DataFrame, shows: DataFrame) -> DataFrame:
 
 def new_counts_by_month(new: DataFrame) -> DataFrame:
     """New schedules counted by the month written in their own date text."""
-    return new.groupBy(F.substring("date_raw", 1, 7).alias("payload_month")).agg(F.count(F.lit(1)).alias("new_count"))
+    return new.groupBy(payload_month(F.col("date_raw")).alias("payload_month")).agg(F.count(F.lit(1)).alias("new_count"))
 
 
 def has_changes(changed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from rostersync import schemas as S
 from rostersync.functions import payload as P
 from rostersync.functions.dates import parse_instant
+from rostersync.functions.records import id_set
 from rostersync.operators.ordering import rank_in_order
 from rostersync.sources.landed import LISTING_ENTRIES_SQL
 
@@ -168,7 +169,7 @@ def normalize(evaluated: DataFrame) -> DataFrame:
     """Valid records in one schema: schedule_id by type, parsed date, roster and its id set."""
     return evaluated.where(F.col("outcome") == "valid").select(
         *S.RECORD_KEY, "schedule_type", "schedule_id", "code", "title", "date_raw", "show_date", "roster",
-        F.array_sort(F.array_distinct(F.col("roster.member_id"))).alias("member_ids"),
+        id_set(F.col("roster")).alias("member_ids"),
     )
 
 

@@ -28,7 +28,7 @@ def event_descriptions(detail_responses: DataFrame) -> DataFrame:
     described = events.select(
         F.try_variant_get(d, "$.event_id", "bigint").alias("event_id"),
         F.struct(
-            "fetched_at", "status", "body",
+            "fetched_at", "status", F.xxhash64("body").alias("body_hash"),
             P.as_string(P.member(d, "$.title")).alias("title"),
             P.as_string(P.member(d, "$.venue")).alias("venue"),
             P.as_string(P.member(d, "$.description")).alias("description"),
@@ -37,7 +37,8 @@ def event_descriptions(detail_responses: DataFrame) -> DataFrame:
             P.truthy(P.member(d, "$.is_in_theater")).alias("flagged"),
         ).alias("e"),
     ).where(F.col("event_id").isNotNull())
-    latest = described.groupBy("event_id").agg(F.max_by("e", F.struct("e.fetched_at", "e.status", "e.body")).alias("e"))
+    # The latest response wins; status and a body hash only break exact ties in landing time.
+    latest = described.groupBy("event_id").agg(F.max_by("e", F.struct("e.fetched_at", "e.status", "e.body_hash")).alias("e"))
     ts = parse_instant(F.col("e.date_raw"))
     return latest.select(
         "event_id",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from rostersync.functions.dates import epoch_seconds, month_key
 from rostersync.functions.jsontext import json_string, schedule_row
+from rostersync.functions.records import type_flag
 from rostersync.operators.ordering import rank_within
 
 DEFAULT_CUTOFF = _dt.datetime(2024, 1, 1, tzinfo=_dt.timezone.utc)
@@ -65,7 +66,7 @@ def published_rows(shows: DataFrame, show_members: DataFrame, members: DataFrame
         month_key(F.col("show_date")).alias("year_month"),
         "schedule_id", "reference_code", "title",
         epoch_seconds(F.col("show_date")).alias("epoch_seconds"),
-        F.when(F.col("event_type") == "EVENT", "E").otherwise("S").alias("type_flag"),
+        type_flag(F.col("event_type")).alias("type_flag"),
         "member_ids",
         "show_date",
     )

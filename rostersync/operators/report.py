@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from rostersync import schemas as S
-from rostersync.functions.dates import iso_text
+from rostersync.functions.dates import iso_text, payload_month
 from rostersync.operators.ordering import rank_in_order
 
 DIGEST_HEADER = "**[NEW DATA]** Schedules added this sync:"
@@ -74,7 +74,7 @@ def outbox_by_batch(changed: DataFrame) -> DataFrame:
     batch numbers its messages from 1: the digest first, then updates in processing order.
     """
     new = changed.where(F.col("status") == "new").groupBy(
-        "batch_id", F.substring("date_raw", 1, 7).alias("payload_month")
+        "batch_id", payload_month(F.col("date_raw")).alias("payload_month")
     ).agg(F.count(F.lit(1)).alias("new_count"))
     line = F.concat(F.lit("- "), F.col("payload_month"), F.lit(": "), F.col("new_count").cast("string"), F.lit(" new schedules"))
     digests = new.groupBy("batch_id").agg(
