@@ -630,3 +630,13 @@ def in_theater_flag_model(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each event took place in the theatre, and events the source likely mislabels."""
     t = Tables.open(spark, root)
     return model.in_theater_flag_model(t.detail_responses, t.event_reviews)
+
+
+def batch_outbox(spark: SparkSession, root: str) -> DataFrame:
+    """Notification rows per landed batch, as each batch's own run would send them."""
+    return report.outbox_by_batch(_changes(Tables.open(spark, root)))
+
+
+def listing_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Months in the landed range that no readable listing covers, per schedule type."""
+    return audit.listing_gaps(Tables.open(spark, root).listing_responses)

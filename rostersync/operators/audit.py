@@ -268,3 +268,26 @@ SELECT batch_id, schedule_type,
        CAST(sum(n) AS BIGINT) AS landed_rows
 FROM keyed GROUP BY 1, 2
 """
+
+
+def listing_gaps(listing_responses: DataFrame) -> DataFrame:
+    """Months inside the requested range that no readable status-200 listing covers, per type.
+
+    A month is covered when some listing response for it has status 200 and a body that is
+    a JSON object with ``data`` an array (an empty array counts: the month was seen empty).
+    Requests counts every listing response for that month and type, failures included.
+    """
+    body = P.parse(F.col("body"))
+    readable = (F.col("status") == 200) & F.try_variant_get(body, "$.data", "array<variant>").isNotNull()
+    month_index = F.col("year") * 12 + F.col("month") - 1
+    per_month = listing_responses.groupBy("schedule_type", month_index.alias("m")).agg(
+        F.count(F.lit(1)).alias("requests"), F.max(readable.cast("int")).alias("_covered")
+    )
+    bounds = listing_responses.groupBy("schedule_type").agg(F.min(month_index).alias("lo"), F.max(month_index).alias("hi"))
+    calendar = bounds.select("schedule_type", F.explode(F.sequence("lo", "hi")).alias("m"))
+    gaps = calendar.join(per_month, ["schedule_type", "m"], "left").where(F.coalesce(F.col("_covered"), F.lit(0)) == 0)
+    return gaps.select(
+        "schedule_type",
+        F.format_string("%04d-%02d", F.floor(F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int")).alias("year_month"),
+        F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
+    )
