@@ -1,9 +1,8 @@
 """The co-appearance graph of members: pair counts, connected components and centrality.
 
-Pairs are produced by joining appearances on schedule_id and counted with a partial
-aggregate in the same task, so only distinct pairs per task cross the shuffle.  A
-schedule's pairs grow with the square of its roster, which is bounded by the member
-directory; AQE's skew-join splitting spreads an unusually large roster across tasks.
+Pairs are produced per schedule and counted with a partial aggregate in the same task, so
+only distinct pairs per task cross the shuffle.  A schedule's pairs grow with the square of
+its roster; rosters above a block size are split into blocks handled by separate tasks.
 Iterative algorithms cut their lineage with ``checkpoint()`` into the session's
 checkpoint folder.
 """
@@ -13,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from rostersync.operators.ordering import rank_globally
+from rostersync.operators.pairs import pairs_within
 
 
 def appearance_sets(app: DataFrame) -> DataFrame:
@@ -20,12 +20,14 @@ def appearance_sets(app: DataFrame) -> DataFrame:
     return app.select("schedule_id", "member_id").distinct()
 
 
-def pair_counts(app: DataFrame) -> DataFrame:
-    """(member_a, member_b, shared) for every pair a < b sharing at least one schedule."""
-    links = appearance_sets(app)
-    a = links.select("schedule_id", F.col("member_id").alias("member_a"))
-    b = links.select("schedule_id", F.col("member_id").alias("member_b"))
-    return a.join(b, "schedule_id").where(F.col("member_a") < F.col("member_b")).groupBy("member_a", "member_b").agg(
+def pair_counts(app: DataFrame, block_size: int = 256) -> DataFrame:
+    """(member_a, member_b, shared) for every pair a < b sharing at least one schedule.
+
+    Pairs come per schedule from ``pairs_within``, which splits an unusually large roster
+    into blocks handled by separate tasks; the count is a partial aggregate in the same task.
+    """
+    pairs = pairs_within(app, ["schedule_id"], "member_id", block_size)
+    return pairs.groupBy(F.col("item_a").alias("member_a"), F.col("item_b").alias("member_b")).agg(
         F.count(F.lit(1)).alias("shared")
     )
 

@@ -8,6 +8,7 @@ import math
 from pyspark.sql import DataFrame, functions as F
 
 from rostersync.operators.appearances import roster_sizes
+from rostersync.operators.pairs import pairs_within
 
 
 def approx_distinct_members_by_month(app: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -92,9 +93,10 @@ def approx_similar_members(app: DataFrame, threshold: float = 0.5, bands: int =
     banded = sig.withColumn("band", (F.col("i") / rows_per_band).cast("int")).groupBy("member_id", "band").agg(
         F.xxhash64(F.array_sort(F.collect_list(F.struct("i", "minhash")))).alias("bucket")
     )
-    a = banded.select("band", "bucket", F.col("member_id").alias("member_a"))
-    b = banded.select("band", "bucket", F.col("member_id").alias("member_b"))
-    candidates = a.join(b, ["band", "bucket"]).where(F.col("member_a") < F.col("member_b")).select("member_a", "member_b").distinct()
+    # Members sharing a bucket become candidates; a crowded bucket is split into blocks.
+    candidates = pairs_within(banded, ["band", "bucket"], "member_id").select(
+        F.col("item_a").alias("member_a"), F.col("item_b").alias("member_b")
+    ).distinct()
 
     la = links.select("schedule_id", F.col("member_id").alias("member_a"))
     lb = links.select("schedule_id", F.col("member_id").alias("member_b"))
