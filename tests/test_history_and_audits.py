@@ -263,3 +263,24 @@ def test_listing_gaps_on_made_up_calendar(spark):
     df = spark.createDataFrame(rows, S.LISTING_RESPONSES)
     got = sorted(tuple(r) for r in audit.listing_gaps(df).collect())
     assert got == [("EVENT", "2025-04", 1), ("SHOW", "2025-02", 2), ("SHOW", "2025-03", 0)]
+
+
+def test_scan_details(spark, case):
+    root, tables, _ = case
+    want = []
+    for r in tables["detail_responses"]:
+        if 400 <= r["status"] <= 599:
+            err, data = "http_error", None
+        else:
+            try:
+                body = json.loads(r["body"]) if r["body"] is not None else None
+            except ValueError:
+                body = None
+            ok = isinstance(body, dict) and isinstance(body.get("data"), dict)
+            err, data = (None, body["data"]) if ok else ("bad_body", None)
+        want.append((r["batch_id"], r["schedule_type"], r["reference_code"], r["status"], _utc(r["fetched_at"]), err,
+                     json.dumps(data, sort_keys=True) if data is not None else None))
+    got = [(r.batch_id, r.schedule_type, r.reference_code, r.status, _utc(r.fetched_at), r.error,
+            json.dumps(json.loads(r.data_json), sort_keys=True) if r.data_json is not None else None)
+           for r in jobs.scan_details(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
