@@ -11,6 +11,7 @@ Order of writes, each to its own folder under the run's work folder or state roo
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -102,10 +103,15 @@ def execute_run(
     evaluated = spark.read.parquet(f"{run_dir}/records")
 
     valid, rejects = ingest.split_rejects(evaluated)
-    rejects.write.mode("errorifexists").parquet(f"{run_dir}/rejects")
-    diff.changes(valid, before.shows, before.show_members).select(*CHANGE_COLUMNS).write.mode("errorifexists").parquet(
-        f"{run_dir}/changes"
-    )
+    change_log = diff.changes(valid, before.shows, before.show_members).select(*CHANGE_COLUMNS)
+    # Rejects and the change log are independent; write them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        writes = [
+            pool.submit(rejects.write.mode("errorifexists").parquet, f"{run_dir}/rejects"),
+            pool.submit(change_log.write.mode("errorifexists").parquet, f"{run_dir}/changes"),
+        ]
+        for w in writes:
+            w.result()
     changes = spark.read.parquet(f"{run_dir}/changes")
 
     snapshot = write_state(merged_state(before, changes), state_root, snapshot_id)

@@ -9,6 +9,7 @@ no MERGE, so each merge writes a new snapshot rather than updating files in plac
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,8 +80,14 @@ def write_state(state: State, root: str, snapshot_id: int) -> str:
         return snapshot_path(root, snapshot_id)
     attempt = uuid.uuid4().hex[:12]
     path = f"{snapshot_path(root, snapshot_id)}/{attempt}"
-    for name in STATE_TABLES:
-        getattr(state, name).write.mode("errorifexists").parquet(f"{path}/{name}")
+    # The three tables are independent, so they are written as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(STATE_TABLES)) as pool:
+        writes = [
+            pool.submit(lambda n: getattr(state, n).write.mode("errorifexists").parquet(f"{path}/{n}"), name)
+            for name in STATE_TABLES
+        ]
+        for w in writes:
+            w.result()
     jvm, p, fs = _fs(spark, f"{snapshot_path(root, snapshot_id)}/{MARKER}")
     out = fs.create(p, False)
     try:
