@@ -248,7 +248,8 @@ def _lines(t: Tables, cutoff=publish.DEFAULT_CUTOFF) -> DataFrame:
 
 def month_documents(spark: SparkSession, root: str, cutoff=publish.DEFAULT_CUTOFF) -> DataFrame:
     """One compact JSON document per published month."""
-    return publish.month_documents(_lines(Tables.open(spark, root), cutoff))
+    t = Tables.open(spark, root)
+    return publish.month_documents(publish.published_rows(t.shows, t.show_members, t.members, cutoff))
 
 
 def month_documents_jsonl(spark: SparkSession, root: str, cutoff=publish.DEFAULT_CUTOFF, out: str | None = None) -> DataFrame:

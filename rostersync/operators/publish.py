@@ -82,21 +82,26 @@ def order_schedules(rows: DataFrame) -> DataFrame:
     return ranked.withColumn("position", (F.col("_rank") - 1).cast("int")).drop("_rank")
 
 
+def _row_json() -> F.Column:
+    return schedule_row(
+        F.col("schedule_id"), F.col("reference_code"), F.col("title"),
+        F.col("epoch_seconds"), F.col("type_flag"), F.col("member_ids"),
+    )
+
+
 def month_lines(ordered: DataFrame) -> DataFrame:
     """One compact JSON array per published row, as it appears inside the month document."""
-    return ordered.select(
-        "year_month", "position", "schedule_id",
-        schedule_row(
-            F.col("schedule_id"), F.col("reference_code"), F.col("title"),
-            F.col("epoch_seconds"), F.col("type_flag"), F.col("member_ids"),
-        ).alias("line"),
-    )
+    return ordered.select("year_month", "position", "schedule_id", _row_json().alias("line"))
+
 
+def month_documents(rows: DataFrame) -> DataFrame:
+    """One ``{"schedules":[...]}`` document per month from published rows, by date then id.
 
-def month_documents(lines: DataFrame) -> DataFrame:
-    """One ``{"schedules":[...]}`` document per month, rows in position order."""
-    body = F.array_sort(F.collect_list(F.struct("position", "line")))
-    return lines.groupBy("year_month").agg(body.alias("_rows")).select(
+    A document is one value, so its rows are gathered into one task per month anyway; they
+    are sorted there, and no separate numbering pass is needed.
+    """
+    entries = F.array_sort(F.collect_list(F.struct("show_date", "schedule_id", _row_json().alias("line"))))
+    return rows.groupBy("year_month").agg(entries.alias("_rows")).select(
         "year_month",
         F.concat(F.lit('{"schedules":['), F.array_join(F.transform("_rows", lambda r: r["line"]), ","), F.lit("]}")).alias("document"),
         F.size("_rows").cast("int").alias("schedules"),

@@ -14,7 +14,7 @@ EMPTY_DOCUMENT = '{"schedules":[]}'
 def render_documents(state: State, cutoff=publish.DEFAULT_CUTOFF) -> DataFrame:
     """(year_month, document, schedules) of every published month of a state."""
     rows = publish.published_rows(state.shows, state.show_members, state.members, cutoff)
-    return publish.month_documents(publish.month_lines(publish.order_schedules(rows)))
+    return publish.month_documents(rows)
 
 
 def published_months(state: State, cutoff=publish.DEFAULT_CUTOFF) -> DataFrame:
