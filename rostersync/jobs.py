@@ -641,3 +641,29 @@ def batch_outbox(spark: SparkSession, root: str) -> DataFrame:
 def listing_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Months in the landed range that no readable listing covers, per schedule type."""
     return audit.listing_gaps(Tables.open(spark, root).listing_responses)
+
+
+def write_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Commit the stored tables as snapshot 0 of a state root; returns the row count of each
+    table as read back from the committed snapshot."""
+    from rostersync.sources.state import STATE_TABLES, read_snapshot, write_state as commit
+
+    t = Tables.open(spark, root)
+    out = out or work_dir(spark, "state")
+    commit(_state(t), out, 0)
+    snapshot = read_snapshot(spark, out, 0)
+    counts = [getattr(snapshot, name).select(F.lit(name).alias("table_name")).groupBy("table_name").count() for name in STATE_TABLES]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result.withColumnRenamed("count", "rows")
+
+
+def load_state(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """The shows table of the newest complete snapshot under ``state_root``; the stored tables
+    themselves when no snapshot is complete yet (a first run)."""
+    from rostersync.sources.state import load_state as newest
+
+    t = Tables.open(spark, root)
+    state, _ = newest(spark, state_root or work_dir(spark, "state"), _state(t))
+    return state.shows

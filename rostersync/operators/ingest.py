@@ -16,11 +16,14 @@ from rostersync.functions import payload as P
 from rostersync.functions.dates import parse_instant
 from rostersync.functions.records import id_set
 from rostersync.operators.ordering import rank_in_order
-from rostersync.sources.landed import LISTING_ENTRIES_SQL
+from rostersync.sources.landed import LISTING_ENTRIES_SQL, scan_listings
+
 
 def type_rank() -> Column:
+    """0 for SHOW listings and 1 for EVENT listings: shows are processed first."""
     return F.when(F.col("schedule_type") == "SHOW", 0).when(F.col("schedule_type") == "EVENT", 1)
 
+
 # Reasons in the order they are tested; the first that applies wins.
 REJECT_REASONS = ["no_detail", "http_error", "bad_body", "missing_field", "bad_date", "bad_roster"]
 
@@ -185,8 +188,6 @@ def explode_roster(valid: DataFrame) -> DataFrame:
 
 def evaluate_landed(listing_responses: DataFrame, detail_responses: DataFrame) -> DataFrame:
     """Landed responses to evaluated records (the common start of every sync job)."""
-    from rostersync.sources.landed import scan_listings
-
     records = to_records(scan_listings(listing_responses))
     return evaluate(records, detail_facts(choose_details(detail_responses)))
 

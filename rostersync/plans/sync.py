@@ -1,11 +1,13 @@
 """One sync run: validate, diff, merge and report, written so that a failure leaves no half state.
 
-Order of writes, each to its own folder under the run's work folder or state root:
+Order of writes, each attempt into folders of its own under the run folder or state root:
 
-1. the change log (every valid record with baseline, delta and status) and the rejects;
-   everything after reads the written change log, so the JSON is parsed once;
+1. the evaluated records (each chosen detail parsed once), then the rejects and the change
+   log (every valid record with baseline, delta and status); everything after reads the
+   written change log;
 2. the merged shows, members and show_members as a new snapshot, marked complete last;
-3. the outbox, only after the snapshot is complete; re-running a run replaces its rows.
+   a retry that finds the snapshot already complete reuses it;
+3. the outbox, only after the snapshot is complete.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from rostersync import schemas as S
 from rostersync.operators import diff, ingest, merge, report
 from rostersync.sources.landed import scan_listings
-from rostersync.sources.state import State, load_state, write_state
+from rostersync.sources.state import State, load_state, read_snapshot, write_state
 
 CHANGE_COLUMNS = [
     *S.RECORD_KEY, "schedule_type", "schedule_id", "code", "status", "old_title", "title", "old_date", "show_date",
@@ -27,25 +29,6 @@ CHANGE_COLUMNS = [
 ]
 
 
-@dataclass
-class RunPlan:
-    """Lazy DataFrames of one run over landed responses against a stored state."""
-
-    evaluated: DataFrame
-    valid: DataFrame
-    rejects: DataFrame
-    changes: DataFrame
-
-
-def plan_run(listing_responses: DataFrame, detail_responses: DataFrame, state: State, date_compare: str = "instant") -> RunPlan:
-    records = ingest.to_records(scan_listings(listing_responses))
-    # Each chosen detail is parsed once, before the join with records.
-    evaluated = ingest.evaluate(records, ingest.detail_facts(ingest.choose_details(detail_responses)))
-    valid, rejects = ingest.split_rejects(evaluated)
-    changes = diff.changes(valid, state.shows, state.show_members, date_compare).select(*CHANGE_COLUMNS)
-    return RunPlan(evaluated, valid, rejects, changes)
-
-
 def merged_state(state: State, changes: DataFrame) -> State:
     """The stored tables after applying a run's change log."""
     return State(
@@ -92,8 +75,6 @@ def execute_run(
     never with its own result.  A snapshot already completed by an earlier attempt is
     reused as it is.
     """
-    from rostersync.sources.state import read_snapshot
-
     before, _ = load_state(spark, state_root, initial, before=snapshot_id)
     # Each attempt writes into its own folder, so a retry never deletes an earlier attempt's files.
     run_dir = f"{run_dir}/attempt={uuid.uuid4().hex[:12]}"

@@ -123,3 +123,10 @@ def test_json_escaping_matches_python(spark):
     df = spark.createDataFrame([(s,) for s in samples] + [(None,)], "s string")
     got = [r[0] for r in df.select(json_string(F.col("s"))).collect()]
     assert got == [json.dumps(s) for s in samples] + ["null"]
+
+
+def test_state_snapshot_round_trip(spark, odd, scratch):
+    counts = {r.table_name: r.rows for r in jobs.write_state(spark, odd, out=scratch).collect()}
+    assert counts == {n: pq.read_metadata(f"{odd}/{n}.parquet").num_rows for n in ("shows", "members", "show_members")}
+    loaded = _sorted(jobs.load_state(spark, odd, state_root=scratch))
+    assert loaded == _sorted(Tables.open(spark, odd).shows)
