@@ -521,10 +521,7 @@ def publish_if_changed(spark: SparkSession, root: str, target: str | None = None
     if not diff.has_changes(result.changes).first()["changed"]:
         return spark.createDataFrame([], "year_month string, document string")
     docs = _publishing.documents_after_run(result.before, result.state, cutoff)
-    docs.write.mode("errorifexists").parquet(f"{out}/documents-table")
-    docs = spark.read.parquet(f"{out}/documents-table")
-    _publishing.publish_documents(docs, target or f"{out}/documents")
-    return docs
+    return _publishing.publish_documents(docs, target or f"{out}/documents")
 
 
 def daily_run(spark: SparkSession, root: str, b: int | None = None, out: str | None = None) -> DataFrame:

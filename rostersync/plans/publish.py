@@ -50,6 +50,14 @@ def changed_months(before: State, after: State, cutoff=publish.DEFAULT_CUTOFF) -
 
 
 def publish_documents(docs: DataFrame, target: str) -> DataFrame:
-    """Write (year_month, document) rows as month files and return what was written."""
-    documents.write_month_documents(docs, target)
-    return docs
+    """Write (year_month, document) rows as month files; returns the written files read back
+    as (year_month, document)."""
+    spark = docs.sparkSession
+    written = documents.write_month_documents(docs, target)
+    if not written:
+        return spark.createDataFrame([], "year_month string, document string")
+    files = documents.read_documents_text(spark, target, [name[: -len(".json")] for name in written])
+    return files.select(
+        F.regexp_extract("file_name", r"^(\d{4}-\d{2})\.json$", 1).alias("year_month"),
+        F.regexp_replace("content", "\n$", "").alias("document"),
+    )
