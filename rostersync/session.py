@@ -37,9 +37,7 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="rostersync-")
-    sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="rostersync-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
