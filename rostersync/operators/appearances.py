@@ -171,3 +171,22 @@ SELECT strftime(show_date AT TIME ZONE 'UTC', '%Y-%m') AS year_month,
        (count(*) FILTER (WHERE event_type = 'EVENT')) / count(*) AS event_share
 FROM shows WHERE show_date IS NOT NULL GROUP BY 1
 """
+
+MEMBER_APPEARANCE_STREAKS_SQL = _APPEARANCES_SQL + """
+, months AS (
+  SELECT DISTINCT member_id,
+         year(show_date AT TIME ZONE 'UTC') * 12 + month(show_date AT TIME ZONE 'UTC') - 1 AS m
+  FROM app
+), islands AS (
+  SELECT member_id, m, m - row_number() OVER (PARTITION BY member_id ORDER BY m) AS run FROM months
+), runs AS (
+  SELECT member_id, run, count(*) AS len, min(m) AS start FROM islands GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY len DESC, start) AS pick,
+         count(*) OVER (PARTITION BY member_id) AS streaks
+  FROM runs
+)
+SELECT member_id, CAST(len AS INTEGER) AS longest_streak,
+       printf('%04d-%02d', start // 12, start % 12 + 1) AS streak_start, CAST(streaks AS INTEGER) AS streaks
+FROM ranked WHERE pick = 1
+"""

@@ -22,6 +22,7 @@ def all_sql() -> dict[str, str]:
         "top_members_by_month": appearances.TOP_MEMBERS_BY_MONTH_SQL,
         "member_first_last_appearance": appearances.MEMBER_FIRST_LAST_APPEARANCE_SQL,
         "member_type_roster_mix": appearances.MEMBER_TYPE_ROSTER_MIX_SQL,
+        "member_appearance_streaks": appearances.MEMBER_APPEARANCE_STREAKS_SQL,
         "roster_size_by_month": appearances.ROSTER_SIZE_BY_MONTH_SQL,
         "empty_roster_schedules": appearances.EMPTY_ROSTER_SCHEDULES_SQL,
         "type_mix_by_month": appearances.TYPE_MIX_BY_MONTH_SQL,
