@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from rostersync.session import shared_dir
+
 
 def rank_in_order(df: DataFrame, segment_cols: list[str], order_col: str, out: str) -> DataFrame:
     """Add ``out``: the 1-based rank of each row in ascending (segment_cols..., order_col)."""
@@ -24,10 +26,21 @@ def rank_in_order(df: DataFrame, segment_cols: list[str], order_col: str, out: s
     )
 
 
+def _assign_ranges(df: DataFrame, order: list) -> DataFrame:
+    """Range-partition by ``order`` and record each row's range, checkpointed once.
+
+    The numbering and the per-range counts must see the same assignment; a range exchange
+    evaluated twice (for example under different column pruning) may sample other bounds,
+    so the assignment is materialised in the session's checkpoint folder.
+    """
+    shared_dir(df.sparkSession)
+    return df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+
+
 def rank_globally(df: DataFrame, order: list, out: str) -> DataFrame:
     """Add ``out``: the 1-based rank in ``order`` (a total order), computed by a range-partitioned
     sort, a row number inside each range, and start offsets from the per-range counts."""
-    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = _assign_ranges(df, order)
     local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     numbered = ranged.withColumn("_local_rank", local)
     sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
@@ -45,7 +58,7 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], out
     the group).  A large group is spread over several ranges of a range-partitioned sort; each
     range numbers its rows and offsets come from the earlier ranges' counts for that group."""
     keys = [*group_cols, *order_cols]
-    ranged = df.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id())
+    ranged = _assign_ranges(df, keys)
     local = F.row_number().over(Window.partitionBy("_range", *group_cols).orderBy(*order_cols))
     numbered = ranged.withColumn("_local_rank", local)
     sizes = numbered.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_size"))
