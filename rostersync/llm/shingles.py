@@ -2,8 +2,8 @@
 
 Texts with equal sets count as one.  Similar sets are put into small groups, and a matrix of
 shingles by groups finds the pairs of groups that can hold a link at all: of two linked sets,
-the rarest fifth of either must share a shingle.  For such a pair each set of one group is
-first held against the union of the other, and only sets whose overlap with the union is
+the rarest fifths must share so many shingles.  For such a pair each set of the smaller group
+is first held against the union of the larger, and only sets whose overlap with the union is
 large enough are compared with the group's members.
 """
 
@@ -22,7 +22,8 @@ from rostersync.session import shared_dir, work_dir
 # Shingles in at least this share of all texts rank last, by their number.  Their list is read
 # by the driver and holds at most the mean number of shingles of a text times its inverse.
 COMMON_SHARE = 0.001
-_GROUP_SIZE = 64
+# A group has about so many sets or shingles at most; a task compares about so many shingles with a group.
+_GROUP_SETS, _GROUP_SHINGLES, _TASK_SHINGLES = 1000, 250_000, 1_000_000
 
 
 def shingle_sets(texts: list[bytes], n: int) -> list[np.ndarray]:
@@ -66,20 +67,26 @@ def _joined(members: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), sizes
 
 
-def group_links(queries: list[dict], members: list[dict], percent: int, same: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Linked pairs (place in queries, place in members) of two groups; same: each pair once."""
-    (asked, query, query_sizes), (held, member, member_sizes) = _joined(queries), _joined(members)
-    order = np.argsort(held, kind="stable")
-    held, member = held[order], member[order]
-    low, high = np.searchsorted(held, asked), np.searchsorted(held, asked, side="right")
-    bound = np.bincount(query, high > low, len(queries))
-    opened = (100 * bound >= percent * query_sizes)[query] & (high > low)
-    query, low, times = query[opened], low[opened], (high - low)[opened]
-    at = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
-    shared = np.bincount(np.repeat(query, times) * len(members) + member[at], minlength=len(queries) * len(members))
-    shared = shared.reshape(len(queries), len(members))
-    linked = (100 * shared >= percent * (query_sizes[:, None] + member_sizes - shared)) & (shared > 0)
-    return np.nonzero(np.triu(linked, 1) if same else linked)
+class Group:
+    """Sets held together: which sets have each shingle of their union."""
+
+    def __init__(self, members: list[dict]):
+        shingles, member, self.sizes = _joined(members)
+        order = np.argsort(shingles, kind="stable")
+        self._shingles, self._member = shingles[order], member[order]
+
+    def links(self, queries: list[dict], percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """Linked pairs (place in queries, place in the group)."""
+        asked, query, sizes = _joined(queries)
+        low = np.searchsorted(self._shingles, asked)
+        high = np.searchsorted(self._shingles, asked, side="right")
+        bound = np.bincount(query, high > low, len(queries))
+        opened = (100 * bound >= percent * sizes)[query] & (high > low)
+        query, low, times = query[opened], low[opened], (high - low)[opened]
+        at = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
+        width = len(self.sizes)
+        shared = np.bincount(np.repeat(query, times) * width + self._member[at], minlength=len(queries) * width).reshape(-1, width)
+        return np.nonzero((100 * shared >= percent * (sizes[:, None] + self.sizes - shared)) & (shared > 0))
 
 
 def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -128,17 +135,32 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     source.mapInArrow(profile, "id long, n long, s1 long, s2 long, lowest long, firsts array<long>").write.parquet(path)
     profiles = spark.read.parquet(path)
 
-    # One row per distinct set, in groups of about _GROUP_SIZE sets that agree in their lowest hash.
+    # One row per distinct set, in groups of sets that agree in their lowest hash.
     sets = profiles.where("id IS NOT NULL AND n > 0").groupBy("s1", "s2").agg(
-        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("lowest").alias("lowest")).checkpoint()
-    families = sets.groupBy("lowest").agg(F.ceil(F.count(F.lit(1)) / _GROUP_SIZE).alias("parts")).checkpoint()
+        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("lowest").alias("lowest")).checkpoint()
+    families = sets.groupBy("lowest").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / _GROUP_SETS), F.ceil(F.sum("n") / _GROUP_SHINGLES)).alias("parts")).checkpoint()
     sets = sets.join(families, "lowest").withColumn("group", F.xxhash64("lowest", F.pmod("s1", "parts"))).drop("lowest", "parts").checkpoint()
+    groups = sets.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("weight"), F.min("n").alias("least"), F.max("n").alias("most")).checkpoint()
 
-    own = profiles.select(F.col("id").alias("first_id"), "s1", "s2", "firsts").join(sets, ["first_id", "s1", "s2"])
+    own = profiles.select(F.col("id").alias("first_id"), "s1", "s2", "firsts").join(sets.drop("n"), ["first_id", "s1", "s2"])
     matrix = own.select(F.explode("firsts").alias("shingle"), "group").repartition("shingle").dropDuplicates(["shingle", "group"])
-    pairs = matrix.withColumnRenamed("group", "a").join(matrix.withColumnRenamed("group", "b"), "shingle").where("a < b").select("a", "b").distinct()
-    inner = sets.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select(F.col("group").alias("a"), F.col("group").alias("b"))
-    pairs = pairs.union(inner).checkpoint()
+    shared = matrix.withColumnRenamed("group", "a").join(matrix.withColumnRenamed("group", "b"), "shingle").where("a < b").groupBy("a", "b").count()
+    # Linked sets of x and y shingles share t(x + y)/(1 + t), of which at most t max(x, y) lie
+    # outside the part that the matrix holds; t is the threshold.
+    t, (a, b) = percent / 100, (groups.select(*[F.col(c).alias(c + side) for c in groups.columns]) for side in "ab")
+    least, most = F.least("leasta", "leastb"), F.greatest("mosta", "mostb")
+    possible = (F.col("count") + 1e-6 >= t / (1 + t) * least - (t - t / (1 + t)) * most) & (
+        F.col("mosta") * 100 >= F.col("leastb") * percent) & (F.col("mostb") * 100 >= F.col("leasta") * percent)
+    lighter = F.struct("weighta", "a") < F.struct("weightb", "b")
+    pairs = (
+        shared.join(a.withColumnRenamed("groupa", "a"), "a").join(b.withColumnRenamed("groupb", "b"), "b").where(possible)
+        .select(F.when(lighter, F.col("a")).otherwise(F.col("b")).alias("query"), F.when(lighter, F.col("b")).otherwise(F.col("a")).alias("group"),
+                F.least("weighta", "weightb").alias("weight")).checkpoint()
+    )
+    # The sets that are held against a group go to several tasks if they are many.
+    loads = pairs.groupBy("group").agg(F.ceil(F.sum("weight") / _TASK_SHINGLES).alias("tasks")).checkpoint()
+    asked = groups.where("size > 1").select("group").union(pairs.select("group")).union(pairs.select("query")).distinct().checkpoint()
 
     def unfold(batches):
         for batch in batches:
@@ -152,7 +174,6 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
                     [*(rows.column(c) for c in ("group", "first_id", "copies")), pa.array([x.tobytes() for x in found], pa.binary())],
                     ["group", "first_id", "copies", "shingles"]).filter(right)
 
-    asked = pairs.select(F.col("a").alias("group")).union(pairs.select("b")).distinct()
     members = (
         source.join(sets.join(asked, "group"), source["id"] == sets["first_id"])
         .select("group", "first_id", "copies", "s1", "s2", "text")
@@ -160,24 +181,36 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
         .groupBy("group").agg(F.collect_set(F.struct("first_id", "copies", "shingles")).alias("members"))
     )
 
-    def compare(batches):
-        for batch in batches:
-            for i in range(len(batch)):
-                a, b, left, right = (batch.column(c)[i].as_py() for c in ("a", "b", "left", "right"))
-                x, y = group_links(left, right, percent, a == b)
-                both, y = (left, y) if a == b else (left + right, y + len(left))
-                copies, ids = np.array([m["copies"] for m in both]), np.array([m["first_id"] for m in both], np.int64)
-                links = np.bincount(x, copies[y], len(both)) + np.bincount(y, copies[x], len(both))
-                linked = np.flatnonzero(links)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[linked]), pa.array(ids[local_roots(len(both), x, y)][linked]), pa.array(links[linked].astype(np.int64))],
-                    ["a", "b", "links"])
-
-    links = (
-        pairs.join(members.select(F.col("group").alias("a"), F.col("members").alias("left")), "a")
-        .join(members.select(F.col("group").alias("b"), F.col("members").alias("right")), "b")
-        .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long, links long").checkpoint()
-    )
+    def compare(queries: pa.Table, group: pa.Table) -> pa.Table:
+        held = [x for row in group.column("members").to_pylist() for x in row]
+        if not held:
+            return pa.table([pa.array([], pa.int64())] * 3, ["a", "b", "links"])
+        target, all_sets, found = Group(held), list(held), []
+        if group.column("task")[0].as_py() == 0:
+            x, y = target.links(held, percent)
+            found.append((x[x < y], y[x < y]))
+        waiting = []
+        for i in range(len(queries) + 1):
+            if i < len(queries):
+                waiting.extend(queries.column("sets")[i].as_py())
+            if waiting and (i == len(queries) or len(waiting) >= _GROUP_SETS):
+                x, y = target.links(waiting, percent)
+                found.append((x + len(all_sets), y))
+                all_sets.extend({k: v for k, v in one.items() if k != "shingles"} for one in waiting)
+                waiting = []
+        x, y = (np.concatenate(side) if found else np.zeros(0, np.int64) for side in (zip(*found) if found else ((), ())))
+        copies, ids = np.array([m["copies"] for m in all_sets]), np.array([m["first_id"] for m in all_sets], np.int64)
+        links = np.bincount(x, copies[y], len(ids)) + np.bincount(y, copies[x], len(ids))
+        linked = np.flatnonzero(links)
+        roots = ids[local_roots(len(ids), x, y)]
+        return pa.table([pa.array(ids[linked]), pa.array(roots[linked]), pa.array(links[linked].astype(np.int64))], ["a", "b", "links"])
+
+    task = F.pmod(F.xxhash64("query"), F.col("tasks")).cast("int")
+    sent = pairs.join(loads, "group").select("group", "query", task.alias("task")).join(
+        members.select(F.col("group").alias("query"), F.col("members").alias("sets")), "query").select("group", "task", "sets")
+    held = members.join(loads, "group", "left").select(
+        "group", F.explode(F.sequence(F.lit(0), F.coalesce("tasks", F.lit(1)).cast("int") - 1)).alias("task"), "members")
+    links = sent.groupBy("group", "task").cogroup(held.groupBy("group", "task")).applyInArrow(compare, "a long, b long, links long").checkpoint()
     counts = links.groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("links"))
     classes = (
         sets.join(counts, "first_id", "left").join(components(links.select("a", "b")).withColumnRenamed("id", "first_id"), "first_id", "left")
