@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from rostersync.llm.components import components, local_roots
 from rostersync.llm.vocabularies import runs, utf8_values
@@ -24,6 +24,8 @@ from rostersync.session import shared_dir, work_dir
 COMMON_SHARE = 0.001
 # A group has about so many sets or shingles at most; a task compares about so many shingles with a group.
 _GROUP_SETS, _GROUP_SHINGLES, _TASK_SHINGLES = 1000, 250_000, 1_000_000
+_MATCHES_AT_ONCE = 2_000_000
+_BUCKETS = 128
 
 
 def shingle_sets(texts: list[bytes], n: int) -> list[np.ndarray]:
@@ -40,6 +42,23 @@ def _signature(own: np.ndarray) -> tuple[int, int]:
     return tuple(np.frombuffer(xxhash.xxh3_128_digest(own.tobytes()), np.int64).tolist())
 
 
+def _spread(own: np.ndarray) -> bytes:
+    """How many of a set's shingles fall into each of some buckets, up to 255."""
+    return np.minimum(np.bincount(own >> np.uint64(57), minlength=_BUCKETS), 255).astype(np.uint8).tobytes()
+
+
+@F.arrow_udf(T.IntegerType())
+def _most_shared(a: pa.Array, b: pa.Array) -> pa.Array:
+    """How many shingles two sets can share at most, by their spreads; null if either is null or a bucket overflows."""
+    known = np.flatnonzero(a.is_valid().to_numpy(zero_copy_only=False) & b.is_valid().to_numpy(zero_copy_only=False))
+    left, right = (np.frombuffer(b"".join(x.take(pa.array(known)).to_pylist()), np.uint8).reshape(-1, _BUCKETS) for x in (a, b))
+    least = np.minimum(left, right)
+    counted = least.max(axis=1, initial=0) < 255
+    most = np.full(len(a), -1)
+    most[known[counted]] = least[counted].sum(axis=1, dtype=np.int64)
+    return pa.array(most, pa.int32(), mask=most < 0)
+
+
 def _common_shingles(texts: DataFrame, n: int, share: float) -> tuple[np.ndarray, np.ndarray]:
     """Shingles in at least ``share`` of the texts and in how many they are, counted over all texts.
 
@@ -83,10 +102,20 @@ class Group:
         bound = np.bincount(query, high > low, len(queries))
         opened = (100 * bound >= percent * sizes)[query] & (high > low)
         query, low, times = query[opened], low[opened], (high - low)[opened]
-        at = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
-        width = len(self.sizes)
-        shared = np.bincount(np.repeat(query, times) * width + self._member[at], minlength=len(queries) * width).reshape(-1, width)
-        return np.nonzero((100 * shared >= percent * (sizes[:, None] + self.sizes - shared)) & (shared > 0))
+        width, ends, found, start = len(self.sizes), np.cumsum(times), [], 0
+        while start < len(query):
+            # Whole queries, with so many matches at a time.
+            last = query[min(np.searchsorted(ends, (ends[start - 1] if start else 0) + _MATCHES_AT_ONCE), len(query) - 1)]
+            stop = np.searchsorted(query, last, side="right")
+            some, n = query[start:stop], times[start:stop]
+            at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low[start:stop], n)
+            first = some[0]
+            shared = np.bincount(np.repeat(some - first, n) * width + self._member[at], minlength=(last - first + 1) * width).reshape(-1, width)
+            union = sizes[first:last + 1, None] + self.sizes - shared
+            x, y = np.nonzero((100 * shared >= percent * union) & (shared > 0))
+            found.append((x + first, y))
+            start = stop
+        return tuple(np.concatenate(side) for side in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
 
 
 def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -126,22 +155,24 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
                 ends = np.r_[0, np.cumsum([len(x) for x in firsts])].astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(done, len(part)), pa.array([len(x) for x in sets], pa.int64()),
-                    pa.array(signatures[:, 0]), pa.array(signatures[:, 1]), pa.array(lowest, pa.int64()),
+                    pa.array(signatures[:, 0]), pa.array(signatures[:, 1]), pa.array(lowest, pa.int64()), pa.array([_spread(x) for x in sets], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(firsts))),
-                ], ["id", "n", "s1", "s2", "lowest", "firsts"])
+                ], ["id", "n", "s1", "s2", "lowest", "spread", "firsts"])
                 done += len(part)
 
     path = work_dir(spark, "shingles")
-    source.mapInArrow(profile, "id long, n long, s1 long, s2 long, lowest long, firsts array<long>").write.parquet(path)
+    source.mapInArrow(profile, "id long, n long, s1 long, s2 long, lowest long, spread binary, firsts array<long>").write.parquet(path)
     profiles = spark.read.parquet(path)
 
     # One row per distinct set, in groups of sets that agree in their lowest hash.
     sets = profiles.where("id IS NOT NULL AND n > 0").groupBy("s1", "s2").agg(
-        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("lowest").alias("lowest")).checkpoint()
+        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("lowest").alias("lowest"), F.first("spread").alias("spread")).checkpoint()
     families = sets.groupBy("lowest").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / _GROUP_SETS), F.ceil(F.sum("n") / _GROUP_SHINGLES)).alias("parts")).checkpoint()
     sets = sets.join(families, "lowest").withColumn("group", F.xxhash64("lowest", F.pmod("s1", "parts"))).drop("lowest", "parts").checkpoint()
-    groups = sets.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("weight"), F.min("n").alias("least"), F.max("n").alias("most")).checkpoint()
+    groups = sets.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("weight"), F.min("n").alias("least"), F.max("n").alias("most"),
+                                       F.when(F.count(F.lit(1)) == 1, F.first("spread")).alias("spread")).checkpoint()
+    sets = sets.drop("spread")
 
     own = profiles.select(F.col("id").alias("first_id"), "s1", "s2", "firsts").join(sets.drop("n"), ["first_id", "s1", "s2"])
     matrix = own.select(F.explode("firsts").alias("shingle"), "group").repartition("shingle").dropDuplicates(["shingle", "group"])
@@ -152,9 +183,10 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     least, most = F.least("leasta", "leastb"), F.greatest("mosta", "mostb")
     possible = (F.col("count") + 1e-6 >= t / (1 + t) * least - (t - t / (1 + t)) * most) & (
         F.col("mosta") * 100 >= F.col("leastb") * percent) & (F.col("mostb") * 100 >= F.col("leasta") * percent)
+    bound = F.coalesce(_most_shared("spreada", "spreadb") + 1e-6 >= t / (1 + t) * (F.col("mosta") + F.col("mostb")), F.lit(True))
     lighter = F.struct("weighta", "a") < F.struct("weightb", "b")
     pairs = (
-        shared.join(a.withColumnRenamed("groupa", "a"), "a").join(b.withColumnRenamed("groupb", "b"), "b").where(possible)
+        shared.join(a.withColumnRenamed("groupa", "a"), "a").join(b.withColumnRenamed("groupb", "b"), "b").where(possible).where(bound)
         .select(F.when(lighter, F.col("a")).otherwise(F.col("b")).alias("query"), F.when(lighter, F.col("b")).otherwise(F.col("a")).alias("group"),
                 F.least("weighta", "weightb").alias("weight")).checkpoint()
     )
