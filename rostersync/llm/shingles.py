@@ -42,6 +42,12 @@ def _signature(own: np.ndarray) -> tuple[int, int]:
     return tuple(np.frombuffer(xxhash.xxh3_128_digest(own.tobytes()), np.int64).tolist())
 
 
+def _family(own: np.ndarray) -> int:
+    """A number that similar sets tend to share and others do not: their lowest shingles by two orders."""
+    first, second = (int(mixed(own ^ np.uint64(x)).min()) for x in (0x5851F42D4C957F2D, 0xD1342543DE82EF95))
+    return (first ^ (second >> 1)) - (1 << 63)
+
+
 def _spread(own: np.ndarray) -> bytes:
     """How many of a set's shingles fall into each of some buckets, up to 255."""
     return np.minimum(np.bincount(own >> np.uint64(57), minlength=_BUCKETS), 255).astype(np.uint8).tobytes()
@@ -151,25 +157,25 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
                 sets = shingle_sets(part, n)
                 firsts = [rarest(x).view(np.int64) if len(x) else x.view(np.int64) for x in sets]
                 signatures = np.array([_signature(x) for x in sets], np.int64)
-                lowest = [int(mixed(x ^ np.uint64(0x5851F42D4C957F2D)).min().view(np.int64)) if len(x) else 0 for x in sets]
+                families = [_family(x) if len(x) else 0 for x in sets]
                 ends = np.r_[0, np.cumsum([len(x) for x in firsts])].astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(done, len(part)), pa.array([len(x) for x in sets], pa.int64()),
-                    pa.array(signatures[:, 0]), pa.array(signatures[:, 1]), pa.array(lowest, pa.int64()), pa.array([_spread(x) for x in sets], pa.binary()),
+                    pa.array(signatures[:, 0]), pa.array(signatures[:, 1]), pa.array(families, pa.int64()), pa.array([_spread(x) for x in sets], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(firsts))),
-                ], ["id", "n", "s1", "s2", "lowest", "spread", "firsts"])
+                ], ["id", "n", "s1", "s2", "family", "spread", "firsts"])
                 done += len(part)
 
     path = work_dir(spark, "shingles")
-    source.mapInArrow(profile, "id long, n long, s1 long, s2 long, lowest long, spread binary, firsts array<long>").write.parquet(path)
+    source.mapInArrow(profile, "id long, n long, s1 long, s2 long, family long, spread binary, firsts array<long>").write.parquet(path)
     profiles = spark.read.parquet(path)
 
-    # One row per distinct set, in groups of sets that agree in their lowest hash.
+    # One row per distinct set, in groups of one family.
     sets = profiles.where("id IS NOT NULL AND n > 0").groupBy("s1", "s2").agg(
-        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("lowest").alias("lowest"), F.first("spread").alias("spread")).checkpoint()
-    families = sets.groupBy("lowest").agg(F.greatest(
+        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("family").alias("family"), F.first("spread").alias("spread")).checkpoint()
+    families = sets.groupBy("family").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / _GROUP_SETS), F.ceil(F.sum("n") / _GROUP_SHINGLES)).alias("parts")).checkpoint()
-    sets = sets.join(families, "lowest").withColumn("group", F.xxhash64("lowest", F.pmod("s1", "parts"))).drop("lowest", "parts").checkpoint()
+    sets = sets.join(families, "family").withColumn("group", F.xxhash64("family", F.pmod("s1", "parts"))).drop("family", "parts").checkpoint()
     groups = sets.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("weight"), F.min("n").alias("least"), F.max("n").alias("most"),
                                        F.when(F.count(F.lit(1)) == 1, F.first("spread")).alias("spread")).checkpoint()
     sets = sets.drop("spread")
