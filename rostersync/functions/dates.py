@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # The accepted payload date form: yyyy-MM-ddTHH:mm:ss, optional fraction, optional Z or +-HH:MM.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_instant(text: Column) -> Column:

@@ -262,7 +262,7 @@ def month_documents_jsonl(spark: SparkSession, root: str, cutoff=publish.DEFAULT
     out = out or work_dir(spark, "jsonl")
     ordered = lines.repartitionByRange("year_month", "position").sortWithinPartitions("year_month", "position")
     ordered.write.mode("errorifexists").partitionBy("year_month").parquet(f"{out}/table")
-    table = spark.read.parquet(f"{out}/table")
+    table = spark.read.schema(lines.schema).parquet(f"{out}/table")
     (
         table.repartitionByRange("year_month", "position").sortWithinPartitions("year_month", "position")
         .select("year_month", "line").write.mode("errorifexists").partitionBy("year_month").text(f"{out}/jsonl")
@@ -649,7 +649,7 @@ def write_state(spark: SparkSession, root: str, out: str | None = None) -> DataF
     out = out or work_dir(spark, "state")
     commit(_state(t), out, 0)
     snapshot = read_snapshot(spark, out, 0)
-    counts = [getattr(snapshot, name).select(F.lit(name).alias("table_name")).groupBy("table_name").count() for name in STATE_TABLES]
+    counts = [getattr(snapshot, name).agg(F.count(F.lit(1)).alias("count")).select(F.lit(name).alias("table_name"), "count") for name in STATE_TABLES]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)

@@ -12,9 +12,6 @@ from rostersync.sources import landed
 def all_sql() -> dict[str, str]:
     return {
         "since_cutoff": publish.SINCE_CUTOFF_SQL,
-        "denormalize": publish.DENORMALIZE_SQL,
-        "member_arrays": publish.MEMBER_ARRAYS_SQL,
-        "published_rows": publish.PUBLISHED_ROWS_SQL,
         "order_schedules": publish.ORDER_SCHEDULES_SQL,
         "roster_sets": diff.ROSTER_SETS_SQL,
         "detail_response_dedup": ingest.DETAIL_RESPONSE_DEDUP_SQL,

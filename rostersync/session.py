@@ -30,13 +30,16 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only when the session has none (a local
-    test session) is a private folder created and registered.
+    It is read from ``spark.checkpoint.dir``.  Only a session whose tasks all run on this
+    machine may have none; it gets a temporary folder.  On a cluster other machines could
+    not read that, so there the setting is required.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="rostersync-"))
     return sc.getCheckpointDir().rstrip("/")
 

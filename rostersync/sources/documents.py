@@ -68,11 +68,11 @@ def write_member_directory(directory: DataFrame, target: str, name: str = "membe
 
 def read_documents_text(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:
     """(file_name, content) of published month files; all ``*.json`` files unless months are given."""
-    if months is None:
-        paths = [f"{path.rstrip('/')}/[0-9][0-9][0-9][0-9]-[0-9][0-9].json"]
-    else:
-        paths = [f"{path.rstrip('/')}/{m}.json" for m in months]
-    return spark.read.text(paths, wholetext=True).select(
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if months == [] or not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], "file_name string, content string")
+    names = "[0-9][0-9][0-9][0-9]-[0-9][0-9]" if months is None else "{" + ",".join(months) + "}"
+    return spark.read.option("pathGlobFilter", f"{names}.json").text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")
     )
 

@@ -17,11 +17,12 @@ from rostersync.sources.landed import scan_listings
 
 def read_landed(spark: SparkSession, folder: str, table: str, pattern: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of one landed table; files are matched by ``pattern`` (default ``<table>*.parquet``)."""
-    reader = spark.readStream.schema(schemas.TABLES[table]).option("pathGlobFilter", pattern or f"{table}*.parquet")
+    """A stream of one landed table: the files named like ``pattern`` (default ``<table>*.parquet``) and
+    the files in folders so named."""
+    reader = spark.readStream.schema(schemas.TABLES[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern or f'{table}*.parquet'}")
 
 
 def _run_available(query) -> None:
@@ -36,7 +37,7 @@ def listing_stream_ingest(spark: SparkSession, landing: str, table: str, checkpo
         .outputMode("append").trigger(availableNow=True).start(table)
     )
     _run_available(query)
-    return spark.read.parquet(table)
+    return spark.read.schema(entries.schema).parquet(table)
 
 
 def detail_stream_dedup(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
@@ -54,7 +55,7 @@ def detail_stream_dedup(spark: SparkSession, landing: str, table: str, checkpoin
         .outputMode("append").trigger(availableNow=True).start(table)
     )
     _run_available(query)
-    return spark.read.parquet(table)
+    return spark.read.schema(details.schema).parquet(table)
 
 
 def status_class(status) -> F.Column:

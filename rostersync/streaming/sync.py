@@ -3,15 +3,16 @@
 Detail responses are landed before their listings, so the listing files are the stream
 and the details a static table; no stream-stream join or state store is needed.  Each
 micro-batch is one run against the newest complete snapshot older than it.  Its snapshot
-is written first; its rejects and outbox go into tables partitioned by batch_id with
-dynamic partition overwrite, and its month documents are republished when it changed
-anything.  A micro-batch replayed after a stop therefore diffs against the state before
-it and replaces, never repeats, what it wrote.
+is written first; its rejects and change log go into tables partitioned by batch_id and
+micro-batch with dynamic partition overwrite, and its month documents are republished when
+it changed anything.  A landed batch can arrive over several micro-batches, so its outbox is
+made anew from all its change logs.  A micro-batch replayed after a stop therefore diffs
+against the state before it and replaces, never repeats, what it wrote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rostersync.operators import diff, report
 from rostersync.plans import publish as publishing
@@ -20,8 +21,11 @@ from rostersync.sources.state import State, complete_snapshots, read_snapshot
 from rostersync.streaming.landed import read_landed
 
 
-def _write_by_batch(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+OUTBOX_SCHEMA = "batch_id bigint, message_no int, kind string, content string, payload string"
+
+
+def _write_by(df: DataFrame, keys: list[str], path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
 def sync_stream(
@@ -38,12 +42,20 @@ def sync_stream(
 
     def apply(listings: DataFrame, epoch_id: int) -> None:
         snapshot_id = epoch_id + 1
+        # The batches at hand bound the details that are scanned and parsed.
+        first, last = listings.agg(F.min("batch_id"), F.max("batch_id")).first()
+        details = detail_responses.where(F.col("batch_id").between(first, last))
         result = execute_run(
-            spark, listings, detail_responses, initial, f"{root}/state", snapshot_id,
+            spark, listings, details, initial, f"{root}/state", snapshot_id,
             f"{root}/runs/epoch={epoch_id:012d}", after_commit=after_commit,
         )
-        _write_by_batch(result.rejects, f"{root}/rejects")
-        _write_by_batch(report.outbox_by_batch(result.changes), f"{root}/outbox")
+        part = F.lit(epoch_id).cast("bigint").alias("epoch")
+        _write_by(result.rejects.select("*", part), ["batch_id", "epoch"], f"{root}/rejects")
+        changes = result.changes.select("*", part)
+        _write_by(changes, ["batch_id", "epoch"], f"{root}/changes")
+        logged = spark.read.schema(changes.schema).parquet(f"{root}/changes")
+        touched = logged.join(result.changes.select("batch_id").distinct(), "batch_id", "left_semi")
+        _write_by(report.outbox_by_batch(touched), ["batch_id"], f"{root}/outbox")
         if diff.has_changes(result.changes).first()["changed"]:
             docs = publishing.documents_after_run(result.before, result.state)
             publishing.publish_documents(docs, f"{root}/documents")
@@ -60,4 +72,4 @@ def sync_stream(
 
 def streamed_outbox(spark: SparkSession, root: str) -> DataFrame:
     """The per-batch notification rows a streamed sync has written."""
-    return spark.read.parquet(f"{root}/outbox")
+    return spark.read.schema(OUTBOX_SCHEMA).parquet(f"{root}/outbox")
