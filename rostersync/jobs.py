@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rostersync import schemas as S
 from rostersync.operators import appearances as _app
-from rostersync.operators import audit, diff, graph, history, ingest, merge, model, publish, report, sketches
+from rostersync.operators import audit, diff, graph, history, ingest, merge, model, publish, recaps, report, sketches, upkeep, versions
 from rostersync.plans import publish as _publishing
+from rostersync.plans import restore as _restore
 from rostersync.plans import sync as run
 from rostersync.streaming import landed as _landed_streams
 from rostersync.streaming import sync as _sync_stream
 from rostersync.session import work_dir
 from rostersync.sources import documents, landed
-from rostersync.sources.state import State
+from rostersync.sources.state import STATE_TABLES, State, StateLog
+from rostersync.sources.state import write_state as _commit_state
 from rostersync.sources.tables import Tables
 
 
@@ -31,8 +33,15 @@ def _valid(t: Tables) -> DataFrame:
     return ingest.normalize(ingest.evaluate_landed(t.listing_responses, t.detail_responses))
 
 
+def _evaluated(t: Tables) -> DataFrame:
+    """Evaluated records, written once for jobs that use them more than once, so each detail is parsed once."""
+    path = work_dir(t.spark, "records")
+    ingest.evaluate_landed(t.listing_responses, t.detail_responses).write.parquet(path)
+    return t.spark.read.parquet(path)
+
+
 def _changes(t: Tables, date_compare: str = "instant") -> DataFrame:
-    return diff.changes(_valid(t), t.shows, t.show_members, date_compare)
+    return diff.changes(ingest.normalize(_evaluated(t)), t.shows, t.show_members, date_compare)
 
 
 # ---- landed responses -------------------------------------------------------------------
@@ -121,7 +130,7 @@ def attach_stored(spark: SparkSession, root: str) -> DataFrame:
 def previous_version(spark: SparkSession, root: str) -> DataFrame:
     """Valid records with the version they are compared with."""
     t = Tables.open(spark, root)
-    return diff.previous_version(_valid(t), t.shows, t.show_members).select(
+    return diff.previous_version(ingest.normalize(_evaluated(t)), t.shows, t.show_members).select(
         *S.RECORD_KEY, "schedule_id", "base_source", "base_title", "base_date", "base_member_ids"
     )
 
@@ -129,7 +138,7 @@ def previous_version(spark: SparkSession, root: str) -> DataFrame:
 def roster_delta(spark: SparkSession, root: str) -> DataFrame:
     """Members added and removed by each valid record."""
     t = Tables.open(spark, root)
-    return diff.roster_delta(diff.previous_version(_valid(t), t.shows, t.show_members)).select(
+    return diff.roster_delta(diff.previous_version(ingest.normalize(_evaluated(t)), t.shows, t.show_members)).select(
         *S.RECORD_KEY, "schedule_id", "added", "removed", "roster_changed"
     )
 
@@ -473,41 +482,49 @@ def member_type_roster_mix(spark: SparkSession, root: str) -> DataFrame:
 # ---- end-to-end runs ----------------------------------------------------------------------------
 
 
-def _first_batch(t: Tables) -> int:
-    return t.listing_responses.agg(F.min("batch_id")).first()[0]
+def _first_batch(t: Tables) -> int | None:
+    """The smallest batch with a valid record, looked for in growing ranges of batches."""
+    batches = [r["batch_id"] for r in t.listing_responses.select("batch_id").distinct().sort("batch_id").collect()]
+    start, size = 0, 16
+    while start < len(batches):
+        low, high = batches[start], batches[min(start + size, len(batches)) - 1]
+        here = F.col("batch_id").between(low, high)
+        evaluated = ingest.evaluate_landed(t.listing_responses.where(here), t.detail_responses.where(here))
+        found = evaluated.where("outcome = 'valid'").agg(F.min("batch_id")).first()[0]
+        if found is not None:
+            return found
+        start, size = start + size, 2 * size
+    return batches[0] if batches else None
 
 
 def _median_batch(t: Tables) -> int:
     return t.listing_responses.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY batch_id)")).first()[0]
 
 
-def _last_batch(t: Tables) -> int:
-    return t.listing_responses.agg(F.max("batch_id")).first()[0]
-
-
-def _run(spark: SparkSession, t: Tables, out: str, batches=None, snapshot_id: int | None = None) -> run.RunResult:
+def _run(spark: SparkSession, t: Tables, out: str, name: str = "all", batches=None, publish=None) -> run.RunResult:
     """One run over the listing rows of ``batches`` (a column predicate on batch_id) or all of them."""
     listings, details = t.listing_responses, t.detail_responses
     if batches is not None:
         listings, details = listings.where(batches), details.where(batches)
-    snapshot_id = snapshot_id if snapshot_id is not None else _last_batch(t)
-    return run.execute_run(spark, listings, details, _state(t), f"{out}/state", snapshot_id, f"{out}/run-{snapshot_id}")
+    return run.execute_run(spark, listings, details, _state(t), out, name, publish=publish)
 
 
 def sync_batch(spark: SparkSession, root: str, b: int | None = None, out: str | None = None) -> DataFrame:
-    """Apply one landed batch: write rejects, a new state snapshot and the outbox; return its change rows."""
+    """Apply one landed batch to the newest state under ``out``; returns its change rows.
+
+    Writes rejects, the new state and the outbox.  Applied again, a batch reports nothing
+    as new, and only what has landed since adds to the state and the outbox.
+    """
     t = Tables.open(spark, root)
     b = _first_batch(t) if b is None else b
-    out = out or work_dir(spark, "sync")
-    result = _run(spark, t, out, F.col("batch_id") == b, b)
+    result = _run(spark, t, out or work_dir(spark, "sync"), f"batch-{b}", F.col("batch_id") == b)
     return result.changes.select(*S.RECORD_KEY, "schedule_id", "status", "title_changed", "date_changed", "roster_changed")
 
 
 def sync_backfill(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply every landed batch as one run; per batch, what happened to its records."""
     t = Tables.open(spark, root)
-    out = out or work_dir(spark, "backfill")
-    result = _run(spark, t, out)
+    result = _run(spark, t, out or work_dir(spark, "backfill"))
     batches = t.listing_responses.select("batch_id").distinct()
     return run.batch_outcomes(result.records, result.changes, batches)
 
@@ -517,11 +534,11 @@ def publish_if_changed(spark: SparkSession, root: str, target: str | None = None
     """Sync the whole input as one run, then rewrite month documents only if anything changed."""
     t = Tables.open(spark, root)
     out = out or work_dir(spark, "publish")
-    result = _run(spark, t, out)
-    if not diff.has_changes(result.changes).first()["changed"]:
-        return spark.createDataFrame([], "year_month string, document string")
-    docs = _publishing.documents_after_run(result.before, result.state, cutoff)
-    return _publishing.publish_documents(docs, target or f"{out}/documents")
+    written = [spark.createDataFrame([], "year_month string, document string")]
+
+    folder = target or f"{out}/documents"
+    _run(spark, t, out, publish=lambda before, after: written.append(_publishing.publish_months(before, after, folder, cutoff)))
+    return written[-1]
 
 
 def daily_run(spark: SparkSession, root: str, b: int | None = None, out: str | None = None) -> DataFrame:
@@ -529,23 +546,24 @@ def daily_run(spark: SparkSession, root: str, b: int | None = None, out: str | N
     t = Tables.open(spark, root)
     b = _first_batch(t) if b is None else b
     out = out or work_dir(spark, "daily")
-    result = _run(spark, t, out, F.col("batch_id") == b, b)
-    if diff.has_changes(result.changes).first()["changed"]:
-        docs = _publishing.documents_after_run(result.before, result.state)
-        _publishing.publish_documents(docs, f"{out}/documents")
+    result = _run(spark, t, out, f"batch-{b}", F.col("batch_id") == b,
+                  lambda before, after: _publishing.publish_months(before, after, f"{out}/documents"))
     return result.outbox.select("message_no", "kind", "content")
 
 
 def state_as_of_batch(spark: SparkSession, root: str, b: int | None = None, out: str | None = None) -> DataFrame:
-    """The shows table as it stood after batch ``b`` (default: the median batch), read from its snapshot."""
-    from rostersync.sources.state import complete_snapshots, read_snapshot
+    """The shows table as it stood after batch ``b`` (default: the median batch).
 
+    It is read from the commit of that batch under ``out``; without one, all batches up to
+    ``b`` are applied first.
+    """
     t = Tables.open(spark, root)
     b = _median_batch(t) if b is None else b
-    out = out or work_dir(spark, "history")
-    if b not in complete_snapshots(spark, f"{out}/state"):
-        _run(spark, t, out, F.col("batch_id") <= b, b)
-    return read_snapshot(spark, f"{out}/state", b).shows
+    log = StateLog(spark, out or work_dir(spark, "history"))
+    commit = log.find(f"batch-{b}") or log.find(f"through-{b}")
+    if commit is None:
+        return _run(spark, t, log.root, f"through-{b}", F.col("batch_id") <= b).state.shows
+    return log.state(commit, _state(t)).shows
 
 
 def changed_months(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -641,26 +659,143 @@ def listing_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Commit the stored tables as snapshot 0 of a state root; returns the row count of each
-    table as read back from the committed snapshot."""
-    from rostersync.sources.state import STATE_TABLES, read_snapshot, write_state as commit
-
+    """Commit the stored tables as the newest state under ``out``; returns the row count of each
+    table as read back from that commit."""
     t = Tables.open(spark, root)
-    out = out or work_dir(spark, "state")
-    commit(_state(t), out, 0)
-    snapshot = read_snapshot(spark, out, 0)
-    counts = [getattr(snapshot, name).agg(F.count(F.lit(1)).alias("count")).select(F.lit(name).alias("table_name"), "count") for name in STATE_TABLES]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result.withColumnRenamed("count", "rows")
+    log = StateLog(spark, out or work_dir(spark, "state"))
+    written = log.state(_commit_state(_state(t), log.root), _state(t))
+    counts = [getattr(written, name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name in STATE_TABLES]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
 def load_state(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
-    """The shows table of the newest complete snapshot under ``state_root``; the stored tables
-    themselves when no snapshot is complete yet (a first run)."""
-    from rostersync.sources.state import load_state as newest
+    """The shows table of the newest state under ``state_root``; without a root, of the stored tables
+    once they are committed to a new one."""
+    t = Tables.open(spark, root)
+    if state_root is None:
+        state_root = work_dir(spark, "state")
+        _commit_state(_state(t), state_root)
+    return StateLog(spark, state_root).newest(_state(t)).shows
+
+
+def publish_static_api(spark: SparkSession, root: str, target: str | None = None, out: str | None = None,
+                       cutoff=publish.DEFAULT_CUTOFF) -> DataFrame:
+    """Sync the whole input as one run and, if it changed anything, publish all files that readers fetch."""
+    t = Tables.open(spark, root)
+    out = out or work_dir(spark, "site-run")
+    written = [spark.createDataFrame([], "path string, content string, entries bigint")]
+    _run(spark, t, out, publish=lambda before, after: written.append(_publishing.publish_site(before, after, target or f"{out}/site", cutoff)))
+    return written[-1]
+
+
+def sync_month(spark: SparkSession, root: str, year: int = 2025, month: int = 3, out: str | None = None) -> DataFrame:
+    """Sync one requested month from all its landed listings, notify, and republish the site if anything changed.
 
+    Per schedule: whether it is new or updated, how many of its records changed it, and its merged row.
+    """
     t = Tables.open(spark, root)
-    state, _ = newest(spark, state_root or work_dir(spark, "state"), _state(t))
-    return state.shows
+    out = out or work_dir(spark, "month")
+    result = run.execute_run(
+        spark, t.listing_responses.where((F.col("year") == year) & (F.col("month") == month)), t.detail_responses, _state(t),
+        out, f"month-{year:04d}-{month:02d}", publish=lambda before, after: _publishing.publish_site(before, after, f"{out}/site"))
+    updates = F.count(F.when(F.col("status") == "updated", 1))
+    status = F.when(F.max((F.col("status") == "new").cast("int")) == 1, "new").when(updates > 0, "updated").otherwise("unchanged")
+    found = result.changes.groupBy("schedule_id").agg(status.alias("status"), updates.alias("updates"))
+    return found.join(result.state.shows, "schedule_id").join(diff.roster_sets(result.state.show_members), "schedule_id", "left").select(
+        "schedule_id", "status", "updates", "reference_code", "title", "show_date", "event_type",
+        F.coalesce("member_ids", diff.empty_ids()).alias("member_ids"))
+
+
+def member_directory_drift(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Members whose name in the published directory is out of date after a run over the whole input."""
+    published = read_member_directory(spark, root)
+    result = _run(spark, Tables.open(spark, root), out or work_dir(spark, "drift"))
+    return upkeep.directory_drift(published, result.state)
+
+
+def _batch_outbox(spark: SparkSession, t: Tables, out: str) -> DataFrame:
+    """Apply every landed batch as its own run; the outbox that they leave."""
+    run.apply_batches(spark, t.listing_responses, t.detail_responses, _state(t), out, "landed")
+    return run.read_outbox(spark, out).where(F.col("run").startswith("batch-"))
+
+
+def outbox_delivery_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every batch's notifications with what became of the sender's tries to deliver them."""
+    t = Tables.open(spark, root)
+    return upkeep.delivery_status(_batch_outbox(spark, t, out or work_dir(spark, "delivery")), t.delivery_attempts)
+
+
+def messages_to_send(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The notifications that a sender still has to deliver, with their payload."""
+    t = Tables.open(spark, root)
+    messages = _batch_outbox(spark, t, out or work_dir(spark, "delivery"))
+    open_ = upkeep.delivery_status(messages, t.delivery_attempts).where("delivery != 'delivered'")
+    return messages.join(open_.select("batch_id", "message_no", "attempts"), ["batch_id", "message_no"]).select(
+        "batch_id", "message_no", "payload", "attempts")
+
+
+def refetch_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Listed codes whose last record could not be synced."""
+    t = Tables.open(spark, root)
+    return upkeep.refetch_queue(ingest.evaluate_landed(t.listing_responses, t.detail_responses))
+
+
+def withdrawn_schedules(spark: SparkSession, root: str) -> DataFrame:
+    """Synced schedules that the source no longer lists."""
+    t = Tables.open(spark, root)
+    return upkeep.withdrawn_schedules(t.listing_responses, _evaluated(t), t.shows)
+
+
+def schedule_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every schedule with the batches between which it was in force."""
+    t = Tables.open(spark, root)
+    path = work_dir(spark, "changes")
+    _changes(t).select(*S.RECORD_KEY, "schedule_id", "status", "title", "show_date", "member_ids").write.parquet(path)
+    return versions.schedule_versions(spark.read.parquet(path), t.shows, t.show_members)
+
+
+def snapshot_diff(spark: SparkSession, root: str, before: int | None = None, after: int | None = None, out: str | None = None) -> DataFrame:
+    """Rows that differ between two commits under ``out``; 0 stands for the given stored tables.
+
+    By default the whole input is applied as one run, and the state before it compared with that after it.
+    """
+    t = Tables.open(spark, root)
+    log = StateLog(spark, out or work_dir(spark, "audit"))
+    if after is None:
+        result = _run(spark, t, log.root)
+        before, after = result.commit.number - 1 if before is None else before, result.commit.number
+    commits = {0: None} | {c.number: c for c in log.commits()}
+    return versions.state_diff(*(log.state(commits[number], _state(t)) for number in (before or 0, after)))
+
+
+def member_year_recap(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's year: appearances, title performed most, most frequent partner."""
+    t = Tables.open(spark, root)
+    return recaps.member_year_recap(t.shows, t.show_members, t.members)
+
+
+def title_recap(spark: SparkSession, root: str) -> DataFrame:
+    """Each title's history on stage, however it was spelt."""
+    t = Tables.open(spark, root)
+    return recaps.title_recap(t.shows, t.show_members)
+
+
+def restore_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild the stored tables from the files published from them, and commit them under ``out``."""
+    out = out or work_dir(spark, "restore")
+    write_month_documents(spark, root, f"{out}/{documents.MONTHS}")
+    member_directory(spark, root, f"{out}/{documents.DIRECTORY}")
+    restored = _restore.restored_state(
+        documents.read_month_documents(spark, f"{out}/{documents.MONTHS}"),
+        documents.read_member_directory(spark, f"{out}/{documents.DIRECTORY}/members.json"))
+    log = StateLog(spark, f"{out}/state")
+    return _restore.schedules_with_members(log.state(_commit_state(restored, log.root), restored))
+
+
+def unpublish_misflagged_events(spark: SparkSession, root: str, target: str | None = None, out: str | None = None) -> DataFrame:
+    """After a run over the whole input, take events that reviews place elsewhere out of the published months."""
+    t = Tables.open(spark, root)
+    out = out or work_dir(spark, "reviewed")
+    state = _run(spark, t, out).state
+    elsewhere = t.event_reviews.where("NOT held_in_theater").select(F.col("event_id").alias("schedule_id")).distinct()
+    return _publishing.unpublish_events(state, elsewhere, target or f"{out}/site")

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, Window, functions as F
 from rostersync.session import shared_dir
 
 
-def rank_in_order(df: DataFrame, segment_cols: list[str], order_col: str, out: str) -> DataFrame:
-    """Add ``out``: the 1-based rank of each row in ascending (segment_cols..., order_col)."""
+def rank_in_order(df: DataFrame, segment_cols: list[str], order_col: str, out: str, within: int = 0) -> DataFrame:
+    """Add ``out``: the 1-based rank of each row in ascending (segment_cols..., order_col), counted
+    anew for each value of the first ``within`` segment columns."""
     local = F.row_number().over(Window.partitionBy(*segment_cols).orderBy(order_col))
     numbered = df.withColumn("_local_rank", local)
     sizes = numbered.groupBy(*segment_cols).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy(*segment_cols).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*segment_cols[:within]).orderBy(*segment_cols[within:]).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*segment_cols, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return (
         numbered.join(offsets, on=segment_cols, how="inner")

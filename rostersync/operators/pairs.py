@@ -1,10 +1,9 @@
 """All pairs of items that share a group, without putting a large group's pairs in one task.
 
-Groups of at most ``block_size`` items are joined with themselves directly.  A larger group
-of n items is cut into B = ceil(n / block_size) blocks by a hash of the item; every item is
-sent once to each block pair it belongs to, and block pair (i, j) is joined in its own task.
-Each pair a < b is produced exactly once, in the task of (block(a), block(b)), and no task
-sees more than about block_size^2 pairs, however large the group.
+A group of n items is cut into B = ceil(n / block_size) blocks by a hash of the item; every
+item is sent once to each block pair it belongs to, and block pair (i, j) is joined by
+itself.  Each pair a < b is produced exactly once, in (block(a), block(b)), and no block pair
+gives more than about block_size^2 pairs, however large the group.  Small groups are one block.
 """
 
 from __future__ import annotations
@@ -15,22 +14,11 @@ from pyspark.sql import DataFrame, functions as F
 def pairs_within(df: DataFrame, group_cols: list[str], item: str, block_size: int = 256) -> DataFrame:
     """(group_cols..., item_a, item_b) for every two distinct items a < b of each group."""
     items = df.select(*group_cols, item).distinct()
-    sizes = items.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    sized = items.join(sizes, group_cols)
-
-    small = sized.where(F.col("_n") <= block_size).select(*group_cols, item)
-    a = small.select(*group_cols, F.col(item).alias("item_a"))
-    b = small.select(*group_cols, F.col(item).alias("item_b"))
-    direct = a.join(b, group_cols).where(F.col("item_a") < F.col("item_b"))
-
-    large = sized.where(F.col("_n") > block_size).select(
-        *group_cols, item,
-        F.ceil(F.col("_n") / F.lit(block_size)).cast("int").alias("_blocks"),
-    ).withColumn("_block", F.pmod(F.xxhash64(F.col(item)), F.col("_blocks")).cast("int"))
+    blocks = F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int")
+    sized = items.join(items.groupBy(*group_cols).agg(blocks.alias("_blocks")), group_cols).withColumn(
+        "_block", F.pmod(F.xxhash64(F.col(item)), F.col("_blocks")).cast("int"))
     others = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    left = large.select(*group_cols, F.col("_block").alias("_i"), others.alias("_j"), F.col(item).alias("item_a"))
-    right = large.select(*group_cols, others.alias("_i"), F.col("_block").alias("_j"), F.col(item).alias("item_b"))
-    blocked = left.join(right, [*group_cols, "_i", "_j"]).where(F.col("item_a") < F.col("item_b")).select(
-        *group_cols, "item_a", "item_b"
-    )
-    return direct.unionByName(blocked)
+    left = sized.select(*group_cols, F.col("_block").alias("_i"), others.alias("_j"), F.col(item).alias("item_a"))
+    right = sized.select(*group_cols, others.alias("_i"), F.col("_block").alias("_j"), F.col(item).alias("item_b"))
+    return left.join(right, [*group_cols, "_i", "_j"]).where(F.col("item_a") < F.col("item_b")).select(
+        *group_cols, "item_a", "item_b")

@@ -12,6 +12,7 @@ SHOWS = "schedule_id bigint, reference_code string, title string, show_date time
 SHOW_MEMBERS = "schedule_id bigint, member_id bigint"
 MEMBERS = "member_id bigint, name string, member_type string"
 EVENT_REVIEWS = "event_id bigint, reviewed_at timestamp, held_in_theater boolean, note string"
+DELIVERY_ATTEMPTS = "batch_id bigint, message_no bigint, attempted_at timestamp, status int"
 
 TABLES = {
     "listing_responses": LISTING_RESPONSES,
@@ -20,6 +21,7 @@ TABLES = {
     "show_members": SHOW_MEMBERS,
     "members": MEMBERS,
     "event_reviews": EVENT_REVIEWS,
+    "delivery_attempts": DELIVERY_ATTEMPTS,
 }
 
 ROSTER = "array<struct<member_id:bigint,name:string,type:string>>"

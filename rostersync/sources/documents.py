@@ -42,18 +42,19 @@ def _publish_staged(spark: SparkSession, staging: str, target: str, suffix: str)
     return sorted(written)
 
 
-def write_keyed_text(df: DataFrame, key_col: str, text_col: str, target: str, suffix: str = ".json") -> list[str]:
-    """Write one text file per key as ``<target>/<key><suffix>``; returns the file names.
-
-    Each key's text is one value, so each file is written by one task.
-    """
-    spark = df.sparkSession
+def _stage_text(df: DataFrame, key_col: str, text_col: str, target: str) -> str:
+    """Write one text per key into a new folder inside the target.  Each text is one value, so one task writes it."""
     staging = f"{target.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     (
         df.select(key_col, text_col).repartition(key_col)
         .write.partitionBy(key_col).mode("errorifexists").option("compression", "none").text(staging)
     )
-    return _publish_staged(spark, staging, target.rstrip("/"), suffix)
+    return staging
+
+
+def write_keyed_text(df: DataFrame, key_col: str, text_col: str, target: str, suffix: str = ".json") -> list[str]:
+    """Write one text file per key as ``<target>/<key><suffix>``; returns the file names."""
+    return _publish_staged(df.sparkSession, _stage_text(df, key_col, text_col, target), target.rstrip("/"), suffix)
 
 
 def write_month_documents(documents: DataFrame, target: str) -> list[str]:
@@ -66,6 +67,28 @@ def write_member_directory(directory: DataFrame, target: str, name: str = "membe
     return write_keyed_text(directory.select(F.lit(name).alias("_name"), "directory"), "_name", "directory", target)
 
 
+MONTHS, DIRECTORY = "api/schedules", "api/members"
+
+
+def write_site(documents: DataFrame, directory: DataFrame, target: str) -> DataFrame:
+    """Write month documents and the member directory as one set, under the paths that readers fetch.
+
+    All texts are written before any file is replaced, and the directory goes first, so that
+    every member in a new month already has a name.  Returns (path, content) of these files
+    as read back; other files are left alone.
+    """
+    spark, target = documents.sparkSession, target.rstrip("/")
+    months = _stage_text(documents, "year_month", "document", f"{target}/{MONTHS}")
+    names = _stage_text(directory.select(F.lit("members").alias("name"), "directory"), "name", "directory", f"{target}/{DIRECTORY}")
+    _publish_staged(spark, names, f"{target}/{DIRECTORY}", ".json")
+    written = _publish_staged(spark, months, f"{target}/{MONTHS}", ".json")
+    files = read_documents_text(spark, f"{target}/{MONTHS}", [name[:-5] for name in written]).select(
+        F.concat(F.lit(f"{MONTHS}/"), "file_name").alias("path"), "content")
+    members = spark.read.text(f"{target}/{DIRECTORY}/members.json", wholetext=True)
+    both = files.unionByName(members.select(F.lit(f"{DIRECTORY}/members.json").alias("path"), F.col("value").alias("content")))
+    return both.withColumn("content", F.regexp_replace("content", "\n$", ""))
+
+
 def read_documents_text(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:
     """(file_name, content) of published month files; all ``*.json`` files unless months are given."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

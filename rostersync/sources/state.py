@@ -1,23 +1,29 @@
-"""Stored state as numbered snapshots: ``<root>/snapshot=<id>/<attempt>/{shows,members,show_members}``.
+"""Stored state as a log of commits.
 
-A snapshot counts only once its ``_COMPLETE`` marker exists, written after all three
-tables and naming the attempt folder that holds them, so a job that dies mid-write leaves
-no half state behind and a retry never deletes an earlier attempt's files.  Parquet has
-no MERGE, so each merge writes a new snapshot rather than updating files in place.
+``<root>/commits`` holds one small file per finished run, numbered in the order in which the
+runs took effect; a run starts from the state of the newest commit, its parent.  A commit
+names the folder with the three tables, ``<root>/tables/<attempt>/{shows,members,show_members}``,
+and the change logs, if any, that are applied on top of them: when many batches land
+together, each batch gets its own readable state without a rewrite of all tables for each.
+
+The commit file appears, by a rename, only after everything that it names is written, so a
+run that dies half-way leaves no half state behind, and the next one starts from the same
+parent.  One writer at a time is assumed; a second one fails to commit.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rostersync import schemas
+from rostersync.operators import merge
 
 STATE_TABLES = ("shows", "members", "show_members")
-MARKER = "_COMPLETE"
 
 
 @dataclass
@@ -27,76 +33,146 @@ class State:
     show_members: DataFrame
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def snapshot_path(root: str, snapshot_id: int) -> str:
-    return f"{root.rstrip('/')}/snapshot={int(snapshot_id):020d}"
-
-
-def complete_snapshots(spark: SparkSession, root: str) -> list[int]:
-    """Ids of the complete snapshots under a state root, ascending."""
-    jvm, p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    ids = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("snapshot="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
-def _attempt(spark: SparkSession, root: str, snapshot_id: int) -> str:
-    """The attempt folder named by a snapshot's marker."""
-    jvm, p, fs = _fs(spark, f"{snapshot_path(root, snapshot_id)}/{MARKER}")
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine().strip()
-    finally:
-        stream.close()
-
-
-def load_state(spark: SparkSession, root: str, initial: State, before: int | None = None) -> tuple[State, int | None]:
-    """The newest complete snapshot (with id below ``before`` when given), else ``initial``."""
-    ids = [i for i in complete_snapshots(spark, root) if before is None or i < before]
-    if not ids:
-        return initial, None
-    return read_snapshot(spark, root, ids[-1]), ids[-1]
-
-
-def write_state(state: State, root: str, snapshot_id: int) -> str:
-    """Write the three tables as one snapshot, then mark it complete.
-
-    If the snapshot is already complete (an earlier attempt got that far), it is kept.
-    """
-    spark = state.shows.sparkSession
-    if snapshot_id in complete_snapshots(spark, root):
-        return snapshot_path(root, snapshot_id)
-    attempt = uuid.uuid4().hex[:12]
-    path = f"{snapshot_path(root, snapshot_id)}/{attempt}"
-    # The three tables are independent, so they are written as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=len(STATE_TABLES)) as pool:
-        writes = [
-            pool.submit(lambda n: getattr(state, n).write.mode("errorifexists").parquet(f"{path}/{n}"), name)
-            for name in STATE_TABLES
-        ]
-        for w in writes:
-            w.result()
-    jvm, p, fs = _fs(spark, f"{snapshot_path(root, snapshot_id)}/{MARKER}")
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(attempt + "\n", "utf-8"))
-    finally:
-        out.close()
-    return snapshot_path(root, snapshot_id)
-
-
-def read_snapshot(spark: SparkSession, root: str, snapshot_id: int) -> State:
-    path = f"{snapshot_path(root, snapshot_id)}/{_attempt(spark, root, snapshot_id)}"
-    return State(**{n: spark.read.schema(schemas.TABLES[n]).parquet(f"{path}/{n}") for n in STATE_TABLES})
+def merged_state(state: State, changes: DataFrame) -> State:
+    """The stored tables after applying a run's change log."""
+    return State(
+        shows=merge.upsert_shows(state.shows, changes),
+        members=merge.upsert_members(state.members, changes),
+        show_members=merge.replace_rosters(state.show_members, changes),
+    )
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One run that took effect: its place in the log, what it applied and the attempt that wrote its files."""
+
+    number: int
+    name: str
+    attempt: str
+
+    @property
+    def batch(self) -> int | None:
+        """The landed batch, if the run applied a single one."""
+        return int(self.name.removeprefix("batch-")) if self.name.startswith("batch-") else None
+
+
+def new_attempt(source: str = "run") -> str:
+    """A name for the files of one try at a run; ``source`` tells what handed it its input."""
+    return f"{source}-{uuid.uuid4().hex[:12]}"
+
+
+class StateLog:
+    """The commits under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self._jvm = spark.sparkContext._jvm
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._path("").getFileSystem(self._conf)
+
+    def _path(self, name: str):
+        return self._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}" if name else self.root)
+
+    def _names(self, folder: str) -> list[str]:
+        path = self._path(folder)
+        if not self._fs.exists(path):
+            return []
+        names = (status.getPath().getName() for status in self._fs.listStatus(path))
+        return sorted(name for name in names if name[0].isdigit())
+
+    def _read(self, name: str) -> str:
+        stream = self._fs.open(self._path(name))
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return reader.readLine()
+        finally:
+            stream.close()
+
+    def _put(self, name: str, text: str) -> None:
+        """Write a small file that appears whole or not at all, and never replaces another."""
+        folder, _, file = name.rpartition("/")
+        draft = self._path(f"{folder}/_{uuid.uuid4().hex}")
+        out = self._fs.create(draft, False)
+        try:
+            out.write(bytearray(text + "\n", "utf-8"))
+        finally:
+            out.close()
+        files = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(draft.toUri(), self._conf)
+        rename = self._jvm.org.apache.hadoop.fs.Options.Rename
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.NONE
+        files.rename(draft, self._path(name), options)
+
+    def commits(self) -> list[Commit]:
+        """All commits, oldest first."""
+        parts = (name.split(".") for name in self._names("commits"))
+        return [Commit(int(number), name, attempt) for number, name, attempt in parts]
+
+    def _content(self, commit: Commit | None) -> dict:
+        if commit is None:
+            return {"tables": None, "layers": []}
+        return json.loads(self._read(f"commits/{commit.number:012d}.{commit.name}.{commit.attempt}"))
+
+    def changes(self, attempt: str) -> DataFrame:
+        """The change log that an attempt wrote."""
+        return self.spark.read.parquet(f"{self.root}/runs/{attempt}/changes")
+
+    def state(self, commit: Commit | None, initial: State) -> State:
+        """The stored tables after a commit; ``initial`` stands for the state before the first one."""
+        content = self._content(commit)
+        state = initial
+        if content["tables"]:
+            folder = f"{self.root}/tables/{content['tables']}"
+            state = State(**{n: self.spark.read.schema(schemas.TABLES[n]).parquet(f"{folder}/{n}") for n in STATE_TABLES})
+        for attempt, through in content["layers"]:
+            state = merged_state(state, self.changes(attempt).where(F.col("batch_id") <= through))
+        return state
+
+    def newest(self, initial: State) -> State:
+        """The stored tables as the last commit left them."""
+        commits = self.commits()
+        return self.state(commits[-1] if commits else None, initial)
+
+    def find(self, name: str) -> Commit | None:
+        """The last commit of a run with this name."""
+        return next((c for c in reversed(self.commits()) if c.name == name), None)
+
+    def write_tables(self, state: State, attempt: str) -> None:
+        """Write the three tables of an attempt as concurrent Spark jobs."""
+        folder = f"{self.root}/tables/{attempt}"
+        with ThreadPoolExecutor(max_workers=len(STATE_TABLES)) as pool:
+            writes = [pool.submit(getattr(state, n).write.mode("errorifexists").parquet, f"{folder}/{n}") for n in STATE_TABLES]
+            for write in writes:
+                write.result()
+
+    def _commit(self, parent: Commit | None, name: str, attempt: str, content: dict) -> Commit:
+        commit = Commit(parent.number + 1 if parent else 1, name, attempt)
+        content["parent"] = parent.number if parent else None
+        self._put(f"commits/{commit.number:012d}.{name}.{attempt}", json.dumps(content))
+        return commit
+
+    def commit_tables(self, parent: Commit | None, name: str, attempt: str) -> Commit:
+        """Make the tables that an attempt has written the newest state."""
+        return self._commit(parent, name, attempt, {"tables": attempt, "layers": []})
+
+    def commit_batch(self, base: Commit | None, parent: Commit | None, batch: int, attempt: str) -> Commit:
+        """Make ``base`` plus an attempt's change log up to ``batch`` the newest state."""
+        content = self._content(base)
+        layers = [*content["layers"], [attempt, batch]]
+        return self._commit(parent, f"batch-{batch}", attempt, {"tables": content["tables"], "layers": layers})
+
+    def finished(self) -> int:
+        """The number of the last commit whose follow-up work (notifications, documents) is done."""
+        return max((int(name) for name in self._names("finished")), default=0)
+
+    def mark_finished(self, commit: Commit) -> None:
+        if commit.number > self.finished():
+            self._put(f"finished/{commit.number:012d}", commit.name)
+
+
+def write_state(state: State, root: str, name: str = "tables") -> Commit:
+    """Commit three given tables as the newest state under a root."""
+    log = StateLog(state.shows.sparkSession, root)
+    commits, attempt = log.commits(), new_attempt()
+    log.write_tables(state, attempt)
+    return log.commit_tables(commits[-1] if commits else None, name, attempt)

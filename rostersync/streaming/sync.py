@@ -2,32 +2,21 @@
 
 Detail responses are landed before their listings, so the listing files are the stream
 and the details a static table; no stream-stream join or state store is needed.  Each
-micro-batch is one run against the newest complete snapshot older than it.  Its snapshot
-is written first; its rejects and change log go into tables partitioned by batch_id and
-micro-batch with dynamic partition overwrite, and its month documents are republished when
-it changed anything.  A landed batch can arrive over several micro-batches, so its outbox is
-made anew from all its change logs.  A micro-batch replayed after a stop therefore diffs
-against the state before it and replaces, never repeats, what it wrote.
+batch of a micro-batch is committed as a run of its own.  A micro-batch that is replayed
+after a stop leaves out the batches that it has committed, and a batch that arrives over
+several micro-batches gets one outbox made from all of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from rostersync.operators import diff, report
 from rostersync.plans import publish as publishing
-from rostersync.plans.sync import execute_run
-from rostersync.sources.state import State, complete_snapshots, read_snapshot
+from rostersync.plans.sync import apply_batches, read_outbox
+from rostersync.sources.state import State, StateLog
 from rostersync.streaming.landed import read_landed
 
 
-OUTBOX_SCHEMA = "batch_id bigint, message_no int, kind string, content string, payload string"
-
-
-def _write_by(df: DataFrame, keys: list[str], path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
-
-
 def sync_stream(
     spark: SparkSession,
     landing: str,
@@ -38,27 +27,16 @@ def sync_stream(
     max_files_per_trigger: int | None = None,
     after_commit=None,
 ) -> State:
-    """Run the stream until the landed files are consumed; returns the newest state."""
+    """Run the stream until the landed files are consumed; returns the newest state.
+
+    Month documents under ``<root>/documents`` are republished once for all batches of a
+    micro-batch, if these changed anything.
+    """
+    def publish(before: State, after: State) -> None:
+        publishing.publish_months(before, after, f"{root}/documents")
 
     def apply(listings: DataFrame, epoch_id: int) -> None:
-        snapshot_id = epoch_id + 1
-        # The batches at hand bound the details that are scanned and parsed.
-        first, last = listings.agg(F.min("batch_id"), F.max("batch_id")).first()
-        details = detail_responses.where(F.col("batch_id").between(first, last))
-        result = execute_run(
-            spark, listings, details, initial, f"{root}/state", snapshot_id,
-            f"{root}/runs/epoch={epoch_id:012d}", after_commit=after_commit,
-        )
-        part = F.lit(epoch_id).cast("bigint").alias("epoch")
-        _write_by(result.rejects.select("*", part), ["batch_id", "epoch"], f"{root}/rejects")
-        changes = result.changes.select("*", part)
-        _write_by(changes, ["batch_id", "epoch"], f"{root}/changes")
-        logged = spark.read.schema(changes.schema).parquet(f"{root}/changes")
-        touched = logged.join(result.changes.select("batch_id").distinct(), "batch_id", "left_semi")
-        _write_by(report.outbox_by_batch(touched), ["batch_id"], f"{root}/outbox")
-        if diff.has_changes(result.changes).first()["changed"]:
-            docs = publishing.documents_after_run(result.before, result.state)
-            publishing.publish_documents(docs, f"{root}/documents")
+        apply_batches(spark, listings, detail_responses, initial, root, f"epoch-{epoch_id}", after_commit, publish)
 
     query = (
         read_landed(spark, landing, "listing_responses", max_files_per_trigger=max_files_per_trigger)
@@ -66,10 +44,9 @@ def sync_stream(
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    ids = complete_snapshots(spark, f"{root}/state")
-    return read_snapshot(spark, f"{root}/state", ids[-1]) if ids else initial
+    return StateLog(spark, root).newest(initial)
 
 
 def streamed_outbox(spark: SparkSession, root: str) -> DataFrame:
     """The per-batch notification rows a streamed sync has written."""
-    return spark.read.schema(OUTBOX_SCHEMA).parquet(f"{root}/outbox")
+    return read_outbox(spark, root).select("batch_id", "message_no", "kind", "content", "payload")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from rostersync import jobs
 from rostersync.operators import report
+from rostersync.plans.sync import read_outbox
+from rostersync.sources.state import State, StateLog
 from rostersync.sources.tables import Tables
 from tests import sequential_model as model
 
@@ -42,19 +44,17 @@ def test_volume_windows_equal_batch_counts(spark, odd, scratch):
 
 def test_sync_batch_replay_reports_nothing_new(spark, sf001, scratch):
     t = Tables.open(spark, sf001)
-    b = t.listing_responses.agg(F.max("batch_id")).first()[0]
-    jobs.sync_batch(spark, sf001, b=b, out=scratch)
-    from rostersync.sources.state import read_snapshot
-
-    state = read_snapshot(spark, f"{scratch}/state", b)
-    replay_root = f"{scratch}/replay"
-    from rostersync.plans import sync as run
-
-    again = run.execute_run(spark, t.listing_responses.where(F.col("batch_id") == b), t.detail_responses, state,
-                            f"{replay_root}/state", b, f"{replay_root}/run")
-    assert again.changes.where("status = 'new'").count() == 0
-    assert _sorted(again.state.shows) == _sorted(state.shows)
-    assert _sorted(again.state.show_members) == _sorted(state.show_members)
+    # The first batches add schedules; the last ones only change some.
+    b = t.detail_responses.where("status = 200").agg(F.min("batch_id")).first()[0]
+    first = jobs.sync_batch(spark, sf001, b=b, out=scratch)
+    log, initial = StateLog(spark, scratch), State(t.shows, t.members, t.show_members)
+    state, messages = log.newest(initial), _sorted(read_outbox(spark, scratch))
+    again = jobs.sync_batch(spark, sf001, b=b, out=scratch)
+    assert first.where("status = 'new'").count() > 0 == again.where("status = 'new'").count()
+    assert len(log.commits()) == 2
+    assert _sorted(log.newest(initial).shows) == _sorted(state.shows)
+    assert _sorted(log.newest(initial).show_members) == _sorted(state.show_members)
+    assert _sorted(read_outbox(spark, scratch)) == messages and messages
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
