@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rostersync.llm import languages, matrices, packing, passages, private, shingles, tokens, vectors
+from rostersync.llm import agendas, languages, matrices, packing, passages, phrases, private, shingles, tokens, vectors
 from rostersync.llm.vocabularies import read_vocabulary, tokenizer_path
 
-# Arrow batches of long texts stay small enough for a Python worker.
-TEXTS_PER_BATCH = "1000"
+# Arrow batches stay small enough for a Python worker, however long the texts are.
+_BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+    for key, value in _BATCH.items():
+        spark.conf.set(key, value)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -33,6 +34,23 @@ def encode_documents(spark: SparkSession, root: str, tokenizers: str | None = No
     )
 
 
+def encode_pieces(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's sentencepiece ids and of the text decoded from them."""
+    model = read_vocabulary(tokenizer_path("piece_bpe_32k.model", tokenizers))
+    coded = read_table(spark, root, "documents").select("doc_id", agendas.piece_ids(F.col("text"), model).alias("ids"))
+    return coded.select("doc_id", "ids", agendas.piece_text(F.col("ids"), model).alias("decoded")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def common_phrases(spark: SparkSession, root: str, least: int = 100, top: int = 2000) -> DataFrame:
+    """Each language's phrases of 2 to 5 words that stick together most."""
+    return phrases.common_phrases(read_table(spark, root, "documents"), least, top)
+
+
 def count_tokens(spark: SparkSession, root: str, limit: int = 2048, tokenizers: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it has more than ``limit`` tokens."""
     vocabulary = read_vocabulary(tokenizer_path("word_bpe_49k.json", tokenizers))

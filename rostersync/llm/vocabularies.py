@@ -65,7 +65,7 @@ class _Numbers(dict):
 class PieceStore:
     """Token ids of pieces of text.  Emptied when it holds ``most`` pieces, so its memory is bounded."""
 
-    most = 1_000_000
+    most = 250_000
 
     def __init__(self):
         self._clear()
