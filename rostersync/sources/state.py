@@ -90,18 +90,14 @@ class StateLog:
 
     def _put(self, name: str, text: str) -> None:
         """Write a small file that appears whole or not at all, and never replaces another."""
-        folder, _, file = name.rpartition("/")
-        draft = self._path(f"{folder}/_{uuid.uuid4().hex}")
+        draft, final = self._path(f"{name.rpartition('/')[0]}/_{uuid.uuid4().hex}"), self._path(name)
         out = self._fs.create(draft, False)
         try:
             out.write(bytearray(text + "\n", "utf-8"))
         finally:
             out.close()
-        files = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(draft.toUri(), self._conf)
-        rename = self._jvm.org.apache.hadoop.fs.Options.Rename
-        options = self.spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.NONE
-        files.rename(draft, self._path(name), options)
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            raise FileExistsError(f"{final} exists: another run has committed since this one began")
 
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
