@@ -245,7 +245,7 @@ class WordPairs(PieceStore):
                 done.append(([i], self._mixed(piece.decode("utf-8", "replace"))))
             elif piece.isascii():
                 plain.append(i)
-            elif len((text := piece.decode("utf-8", "replace")).split()) == 1 and text[0] > " ":
+            elif not self._space.search(text := piece.decode("utf-8", "replace")) and text.split() == [text]:
                 cleaned.append(i)
             else:
                 done.append(([i], self._mixed(text)))

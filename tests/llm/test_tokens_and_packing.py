@@ -102,3 +102,17 @@ def test_matrices_give_back_every_text(docs, ranks):
     for i, text in enumerate(TEXTS):
         ids = [x for _, part in sorted(found[i].items()) for x in part]
         assert ids[-1] == 50256 and store.decode(ids[:-1]).decode() == (text or "")
+
+
+def test_all_kinds_of_white_space():
+    # Made-up texts: wide and control spaces next to plain words, marks and special tokens.
+    rng = random.Random(4)
+    parts = [*"ab Z\t\n\r\x0b\x0c\x1c\x1f\x85\xa0\u1680\u2003\u2028\u202f\u3000\u200b\ufeffé日😀0.,\x00\u0301", "price:", "<|endoftext|>", "'s", "the"]
+    texts = ["price: \xa0Z", *("".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(5000))]
+    content = read_vocabulary(tokenizer_path("word_bpe_49k.json"))
+    want = [len(x.ids) for x in Tokenizer.from_str(content.decode()).encode_batch(texts, add_special_tokens=False)]
+    store = WordPairs(content)
+    assert store.count([x.encode() for x in texts]).tolist() == want
+    for text, n in zip(texts[:500], want):
+        store._clear()
+        assert store.count([text.encode()]).tolist() == [n]
