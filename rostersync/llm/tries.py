@@ -98,49 +98,43 @@ def subtree_sums(tree: DataFrame, values: list[str]) -> DataFrame:
     ``tree`` has node, parent (null for the one root) and the values.  What a spliced node
     and those spliced before it hold travels with the edge above the child that is left.
     """
-    def plus(*names: str) -> list[Column]:
-        return [sum((F.coalesce(F.col(f"{prefix}{v}"), F.lit(0)) for prefix in names), F.lit(0)).cast("long").alias(v) for v in values]
+    spark, folder = tree.sparkSession, work_dir(tree.sparkSession, "contraction")
 
-    def written(df: DataFrame) -> DataFrame:
+    def written(df: DataFrame, name: str) -> DataFrame:
         # Files tell the planner true sizes; its estimates would multiply from round to round.
-        step = work_dir(df.sparkSession, "contraction")
-        df.write.parquet(step)
-        return df.sparkSession.read.parquet(step)
-
-    total = [F.col(v).alias(f"total_{v}") for v in values]
-    edge = [f"edge_{v}" for v in values]
-    left = written(tree.select("node", "parent", *values, *[F.lit(0).cast("long").alias(e) for e in edge]))
-    known, spliced, number = [], [], 0
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def plus(*prefixes: str, name: str = "") -> list[Column]:
+        return [sum((F.coalesce(F.col(f"{prefix}{v}"), F.lit(0)) for prefix in prefixes), F.lit(0)).cast("long").alias(f"{name}{v}") for v in values]
+
+    left = written(tree.select("node", "parent", *values, *[F.lit(0).cast("long").alias(f"edge_{v}") for v in values]), "tree")
+    number, leaf = 0, F.col("_inner").isNull()
     while left.where("parent IS NOT NULL").limit(1).count():
         number += 1
-        parents = left.select(F.col("parent").alias("node")).where("node IS NOT NULL").distinct()
-        leaves = written(left.join(parents, "node", "left_anti"))
-        known.append(leaves.select("node", *values))
-        gifts = leaves.select(F.col("parent").alias("node"), *plus("", "edge_")).groupBy("node").agg(*[F.sum(v).alias(f"gift_{v}") for v in values])
-        inner = written(left.join(parents, "node", "left_semi").join(gifts, "node", "left").select("node", "parent", *plus("", "gift_"), *edge))
-
-        chains = inner.groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("_n"), F.min("node").alias("child")).where(
-            "_n = 1 AND node IS NOT NULL").join(inner.where("parent IS NOT NULL"), "node").drop("_n")
-        # Of a node and its child at most one is spliced out, or the child would lose its place.
-        chosen = written(chains.where(F.xxhash64("node", F.lit(number)) % 2 == 0))
-        out = chosen.join(chosen.select(F.col("node").alias("child")), "child", "left_anti")
-        below = inner.select(F.col("node").alias("child"), *[F.col(e).alias(f"below_{v}") for e, v in zip(edge, values)])
-        out = written(out.join(below, "child"))
-        spliced.append(out.select("node", "child", *plus("", "below_")))
-        moved = out.select(F.col("child").alias("node"), F.col("parent").alias("new_parent"), *[s.alias(f"above_{v}") for s, v in zip(plus("", "edge_"), values)])
-        left = written(inner.join(out.select("node"), "node", "left_anti").join(moved, "node", "left").select(
-            "node", F.coalesce("new_parent", "parent").alias("parent"), *values,
-            *[s.alias(e) for s, e in zip(plus("edge_", "above_"), edge)]))
-    known.append(left.select("node", *values))
-    for out in reversed(spliced):
-        every = known[0]
-        for other in known[1:]:
-            every = every.unionByName(other)
-        known.append(written(out.join(every.select(F.col("node").alias("child"), *total), "child").select("node", *plus("", "total_"))))
-    every = known[0]
-    for other in known[1:]:
-        every = every.unionByName(other)
-    return every
+        inner = left.where("parent IS NOT NULL").select(F.col("parent").alias("node"), F.lit(True).alias("_inner")).distinct()
+        marked = written(left.join(inner, "node", "left"), f"marked-{number}")
+        written(marked.where(leaf).select("node", *values), f"known/leaves-{number}")
+        # Per parent: what its leaves hand up, and the child that is left if it is the only one.
+        below = marked.where("parent IS NOT NULL").groupBy(F.col("parent").alias("node")).agg(
+            F.count("_inner").alias("_left"), F.min(F.when(~leaf, F.col("node"))).alias("_child"),
+            *[F.sum(F.when(leaf, F.col(v) + F.col(f"edge_{v}"))).alias(f"gift_{v}") for v in values],
+            *[F.max(F.when(~leaf, F.col(f"edge_{v}"))).alias(f"below_{v}") for v in values])
+        # A node of a chain is spliced out if a coin says so and its child's does not, so the child keeps its place.
+        coin, other = (F.xxhash64(c, F.lit(number)) % 2 == 0 for c in ("node", "_child"))
+        raked = marked.where(~leaf).join(below, "node").select(
+            "node", "parent", "_child", *plus("", "gift_"), *[f"edge_{v}" for v in values], *[f"below_{v}" for v in values],
+            ((F.col("_left") == 1) & F.col("parent").isNotNull() & coin & ~other).alias("_spliced"))
+        raked = written(raked, f"raked-{number}")
+        moved = raked.where("_spliced").select(F.col("_child").alias("node"), F.col("parent").alias("_parent"), *plus("", "edge_", name="above_"))
+        left = written(raked.where("NOT _spliced").join(moved, "node", "left").select(
+            "node", F.coalesce("_parent", "parent").alias("parent"), *values, *plus("edge_", "above_", name="edge_")), f"left-{number}")
+    known = written(left.select("node", *values), "known/root")
+    for number in range(number, 0, -1):
+        spliced = spark.read.parquet(f"{folder}/raked-{number}").where("_spliced").select(F.col("_child").alias("child"), F.col("node").alias("_node"), *plus("", "below_", name="own_"))
+        every = spark.read.schema(known.schema).parquet(f"{folder}/known/*")
+        written(every.join(spliced, every["node"] == spliced["child"]).select(F.col("_node").alias("node"), *plus("", "own_")), f"known/spliced-{number}")
+    return spark.read.schema(known.schema).parquet(f"{folder}/known/*")
 
 
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
