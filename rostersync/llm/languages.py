@@ -141,7 +141,7 @@ def learn_languages(labelled: DataFrame, vocabulary: bytes, most_texts: int = 20
 class _Scores(dict):
     """What each stretch between white space adds to a text's log-probabilities.  Emptied at ``most`` stretches."""
 
-    most = 600_000
+    most = 200_000
 
     def __init__(self, model: LanguageModel):
         super().__init__()

@@ -13,7 +13,7 @@ _MULTIPLIER = 0xD1342543DE82EF95
 class WordHashes(dict):
     """xxHash of every word met so far.  Emptied when it holds ``most`` words, so its memory is bounded."""
 
-    most = 1_000_000
+    most = 200_000
 
     def __missing__(self, word: bytes) -> int:
         self[word] = value = xxhash.xxh3_64_intdigest(word)
