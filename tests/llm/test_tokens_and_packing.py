@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from rostersync.llm.matrices import packed_matrices
 from rostersync.llm.packing import Layout, pack, token_pieces
 from rostersync.llm.tokens import token_count, token_ids, token_text
-from rostersync.llm.vocabularies import BYTE_LEVEL_SPLIT, ranked_bytes, read_vocabulary, tokenizer_path
+from rostersync.llm.vocabularies import BYTE_LEVEL_SPLIT, WordPairs, ranked_bytes, read_vocabulary, tokenizer_path
 
 # Made up for the test: odd spacing, scripts, special tokens' strings and very long words.
 TEXTS = [
