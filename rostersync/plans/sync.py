@@ -34,8 +34,11 @@ OUTBOX_SCHEMA = ("batch_id bigint, year int, month int, type_rank int, position
 
 
 def write_by(df: DataFrame, keys: list[str], path: str) -> None:
-    """Write a table in folders by ``keys``, replacing as a whole those that ``df`` has rows for."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+    """Write a table in folders by ``keys``, replacing as a whole those that ``df`` has rows for.
+
+    Rows are dealt out by key, so that each folder gets few files; large keys go to several tasks.
+    """
+    df.hint("rebalance", *map(F.col, keys)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
 def read_outbox(spark: SparkSession, root: str) -> DataFrame:
