@@ -26,6 +26,9 @@ _NEVER = 1 << 80
 class ScoredPieces(PieceStore):
     """A sentencepiece model that merges pairs (type BPE) and has a piece for every byte."""
 
+    # Merging a rare word again costs more than keeping it.
+    most = 1_000_000
+
     def __init__(self, content: bytes):
         super().__init__()
         self.library = SentencePieceProcessor(model_proto=content)
