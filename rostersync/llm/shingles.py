@@ -19,9 +19,8 @@ from rostersync.llm.vocabularies import runs, utf8_values
 from rostersync.llm.words import mixed, rolling, word_hashes
 from rostersync.session import shared_dir, work_dir
 
-# Shingles in at least this share of all texts rank last, by their number.  Their list is read
-# by the driver and holds at most the mean number of shingles of a text times its inverse.
-COMMON_SHARE = 0.001
+# The table that tells how common shingles are: 2 MB, however many texts there are.
+_SLOTS, _SLOT_SHIFT, _BLOCKS = 1 << 21, np.uint64(43), 64
 # A group has about so many sets or shingles at most; a task compares about so many shingles with a group.
 _GROUP_SETS, _GROUP_SHINGLES, _TASK_SHINGLES = 1000, 250_000, 1_000_000
 _MATCHES_AT_ONCE = 2_000_000
@@ -65,25 +64,38 @@ def _most_shared(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(most, pa.int32(), mask=most < 0)
 
 
-def _common_shingles(texts: DataFrame, n: int, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in at least ``share`` of the texts and in how many they are, counted over all texts.
+def _frequencies(texts: DataFrame, n: int) -> np.ndarray:
+    """How common shingles are: a level from 0 to 255 per slot of a table of fixed size, by hash, counted over all texts.
 
-    A task reports what reaches the share in its own run of texts, which holds for every
-    shingle that reaches it overall in at least one run.
+    Every task counts into a table of its own; the tables are summed block by block as they
+    arrive.  Shingles that share a slot are taken for as common as they are together.
     """
     def count(batches):
+        table = np.zeros(_SLOTS, np.int64)
         for batch in batches:
             for part in runs(utf8_values(batch.column(0))):
-                found, times = np.unique(np.concatenate(shingle_sets(part, n)), return_counts=True)
-                often = times >= max(2, share * len(part))
-                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], ["shingle", "times"])
+                table += np.bincount((np.concatenate(shingle_sets(part, n)) >> _SLOT_SHIFT).astype(np.int64), minlength=_SLOTS)
+        # Counts beyond 16 bits go out in several parts.
+        while table.any():
+            some = np.minimum(table, 65535)
+            table -= some
+            blocks = some.astype(np.uint16).reshape(_BLOCKS, -1)
+            used = np.flatnonzero(blocks.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([blocks[i].tobytes() for i in used], pa.binary())], ["block", "counts"])
+
+    def add(batches):
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                total[block] = total.get(block, 0) + np.frombuffer(counts, np.uint16).astype(np.int64)
+        levels = [np.minimum(8 * np.log2(1 + x), 255).astype(np.uint8).tobytes() for x in total.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array(levels, pa.binary())], ["block", "levels"])
 
-    least = share * texts.count()
-    found = texts.mapInArrow(count, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times")) \
-        .where(F.col("times") >= least).toArrow()
-    shingles = found.column("shingle").to_numpy().view(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], found.column("times").to_numpy()[order]
+    found = texts.mapInArrow(count, "block long, counts binary").repartition("block").mapInArrow(add, "block long, levels binary").toArrow()
+    levels = np.zeros((_BLOCKS, _SLOTS // _BLOCKS), np.uint8)
+    for block, own in zip(found.column("block").to_pylist(), found.column("levels").to_pylist()):
+        levels[block] = np.frombuffer(own, np.uint8)
+    return levels.ravel()
 
 
 def _joined(members: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,19 +148,15 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     spark = docs.sparkSession
     shared_dir(spark)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    common, times = _common_shingles(source.select("text"), n, COMMON_SHARE)
-    rank = np.empty(len(common), np.uint64)
-    rank[np.argsort(times, kind="stable")] = np.arange(len(common), dtype=np.uint64)
+    levels = _frequencies(source.select("text"), n)
 
     def rarest(own: np.ndarray) -> np.ndarray:
         """So many of a set's first shingles, rare ones first, that a linked set has one of them among its own."""
-        place = np.minimum(np.searchsorted(common, own), max(len(common) - 1, 0))
-        key = own >> np.uint64(1)
-        if len(common):
-            often = common[place] == own
-            key[often] = np.uint64(1 << 63) + rank[place[often]]
         size = len(own) - -(-percent * len(own) // 100) + 1
-        return own[np.argpartition(key, size - 1)[:size]] if size < len(own) else own
+        if size >= len(own):
+            return own
+        key = (levels[own >> _SLOT_SHIFT].astype(np.uint64) << np.uint64(56)) | (mixed(own) >> np.uint64(8))
+        return own[np.argpartition(key, size - 1)[:size]]
 
     def profile(batches):
         for batch in batches:
@@ -181,14 +189,16 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     sets = sets.drop("spread")
 
     own = profiles.select(F.col("id").alias("first_id"), "s1", "s2", "firsts").join(sets.drop("n"), ["first_id", "s1", "s2"])
-    matrix = own.select(F.explode("firsts").alias("shingle"), "group").repartition("shingle").dropDuplicates(["shingle", "group"])
-    shared = matrix.withColumnRenamed("group", "a").join(matrix.withColumnRenamed("group", "b"), "shingle").where("a < b").groupBy("a", "b").count()
+    matrix = own.select("group", "firsts").join(groups.select("group", "least", "most"), "group").select(F.explode("firsts").alias("shingle"), "group", "least", "most") \
+        .repartition("shingle").dropDuplicates(["shingle", "group", "least", "most"])
+    left, right = (matrix.toDF("shingle", side, f"least_{side}", f"most_{side}") for side in "ab")
+    near = (F.col("most_a") * F.lit(100) >= F.col("least_b") * F.lit(percent)) & (F.col("most_b") * F.lit(100) >= F.col("least_a") * F.lit(percent))
+    shared = left.join(right, "shingle").where("a < b").where(near).groupBy("a", "b").count()
     # Linked sets of x and y shingles share t(x + y)/(1 + t), of which at most t max(x, y) lie
     # outside the part that the matrix holds; t is the threshold.
     t, (a, b) = percent / 100, (groups.select(*[F.col(c).alias(c + side) for c in groups.columns]) for side in "ab")
     least, most = F.least("leasta", "leastb"), F.greatest("mosta", "mostb")
-    possible = (F.col("count") + 1e-6 >= t / (1 + t) * least - (t - t / (1 + t)) * most) & (
-        F.col("mosta") * 100 >= F.col("leastb") * percent) & (F.col("mostb") * 100 >= F.col("leasta") * percent)
+    possible = F.col("count") + 1e-6 >= t / (1 + t) * least - (t - t / (1 + t)) * most
     bound = F.coalesce(_most_shared("spreada", "spreadb") + 1e-6 >= t / (1 + t) * (F.col("mosta") + F.col("mostb")), F.lit(True))
     lighter = F.struct("weighta", "a") < F.struct("weightb", "b")
     pairs = (
