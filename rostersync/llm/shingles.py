@@ -188,9 +188,9 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
                                        F.when(F.count(F.lit(1)) == 1, F.first("spread")).alias("spread")).checkpoint()
     sets = sets.drop("spread")
 
-    own = profiles.select(F.col("id").alias("first_id"), "s1", "s2", "firsts").join(sets.drop("n"), ["first_id", "s1", "s2"])
-    matrix = own.select("group", "firsts").join(groups.select("group", "least", "most"), "group").select(F.explode("firsts").alias("shingle"), "group", "least", "most") \
-        .repartition("shingle").dropDuplicates(["shingle", "group", "least", "most"])
+    placed = sets.drop("n").join(groups.select("group", "least", "most"), "group")
+    own = profiles.select(F.col("id").alias("first_id"), "s1", "s2", "firsts").join(placed, ["first_id", "s1", "s2"])
+    matrix = own.select(F.explode("firsts").alias("shingle"), "group", "least", "most").repartition("shingle").dropDuplicates(["shingle", "group", "least", "most"])
     left, right = (matrix.toDF("shingle", side, f"least_{side}", f"most_{side}") for side in "ab")
     near = (F.col("most_a") * F.lit(100) >= F.col("least_b") * F.lit(percent)) & (F.col("most_b") * F.lit(100) >= F.col("least_a") * F.lit(percent))
     shared = left.join(right, "shingle").where("a < b").where(near).groupBy("a", "b").count()
