@@ -3,8 +3,9 @@
 Spans in a strict form always count.  Looser forms (numbers written without a country code,
 addresses spelled out to fool harvesters) are candidates: labelers vote on every span by its
 form, by lists of known values and by the words before it; expectation maximisation tells
-how reliable each labeler is; and a classifier trained on the outcome decides.  Everything
-that touches texts is column expressions.
+how reliable each labeler is; and a classifier trained on the outcome decides.  Long numbers
+that fail the checks of every form (order numbers, mistyped cards, versions) are its examples
+of what is no personal data.  Everything that touches texts is column expressions.
 """
 
 from __future__ import annotations
@@ -46,14 +47,18 @@ _FOR = {
 }
 _AGAINST = r"(?i)(?:isbn|order|invoice|part|item|ref|reference|version|serial|model|no|id)\W+$"
 _LABELERS = ["form", "known", "context"]
-_FEATURES = [*_LABELERS, "length", "marks", "beside"]
+_FEATURES = [*_LABELERS, "word", "beside"]
+# Before any span is seen, labelers count as right more often than wrong: so many spans that
+# are and that are not personal data for each vote.
+_TRUST = {1: (4, 1), 0: (2, 2), -1: (1, 4)}
+# A number that fails its checks is an example if it has so many digits; words before spans share so many places.
+_LEAST_DIGITS, _WORD_PLACES = 7, 256
 
 
 @dataclass
 class SpanModel:
-    """Log-odds that a span is personal data: per kind, and per kind, feature and value."""
+    """Log-odds that a span is personal data, by family of kinds, feature and value."""
 
-    prior: dict[str, float] = field(default_factory=dict)
     weight: dict[tuple[str, str, int], float] = field(default_factory=dict)
 
 
@@ -71,7 +76,7 @@ def _found(text: Column, kind: str, pattern: str, strict: bool, needs: str) -> C
         start = done["at"] + F.length(part["between"])
         end = start + F.length(part["value"])
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), part["value"].alias("value"),
-                        F.right(part["between"], F.lit(40)).alias("before"), F.lit(strict).alias("strict"))
+                        F.substring_index(part["between"], " ", -4).alias("before"), F.lit(strict).alias("strict"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     def placed(found: Column) -> Column:
@@ -100,24 +105,36 @@ def _by_kind(span: Column, patterns: dict[str, str], text: Column) -> Column:
     return match
 
 
+def _family(kind: Column) -> Column:
+    """Numbers of all kinds are told from other numbers by the same signs."""
+    return F.when(kind == "email", "address").otherwise("number")
+
+
 def _features(span: Column) -> list[Column]:
     """The labelers' votes (1 for, -1 against, 0 none) and what else the classifier looks at, in _FEATURES' order."""
     value, before = span["value"], span["before"]
     return [
-        F.when(span["strict"], 1).otherwise(-1),
+        F.when(~span["strict"], 0).when(_valid(span), 1).otherwise(-1),
         F.when(_by_kind(span, _KNOWN, value), 1).otherwise(-1),
-        F.when(_by_kind(span, _FOR, before), 1).when(before.rlike(_AGAINST), -1).otherwise(0),
-        F.least(F.floor(F.length(value) / 4), F.lit(8)).cast("int"),
-        F.when(value.rlike(r"[() \[\]]"), 1).otherwise(0),
+        F.when(before.rlike(_AGAINST), -1).when(_by_kind(span, _FOR, before), 1).otherwise(0),
+        F.pmod(F.xxhash64(F.lower(F.regexp_extract(before, r"(\w+)\W*$", 1))), F.lit(_WORD_PLACES)).cast("int"),
         F.when(before.rlike(r"[A-Za-z0-9]$"), 1).otherwise(0),
     ]
 
 
+def _strict(text: Column) -> Column:
+    """All matches of the strict forms, whether they pass their checks or not."""
+    return F.concat(*[_found(text, kind, STRICT[kind], True, _NEEDS[kind]) for kind in KINDS])
+
+
+def _loose(text: Column) -> Column:
+    return F.concat(_found(text, "email", LOOSE["email"], False, "at"), _found(text, "phone", LOOSE["phone"], False, ""))
+
+
 def candidates(text: Column) -> Column:
     """Valid strict spans of a text and loose ones that overlap none of them, by kind and place."""
     text = F.coalesce(text, F.lit(""))
-    strict = F.filter(F.concat(*[_found(text, kind, STRICT[kind], True, _NEEDS[kind]) for kind in KINDS]), _valid)
-    loose = F.concat(_found(text, "email", LOOSE["email"], False, "at"), _found(text, "phone", LOOSE["phone"], False, ""))
+    strict, loose = F.filter(_strict(text), _valid), _loose(text)
 
     def merged(found: Column) -> Column:
         apart = F.filter(found["loose"], lambda x: ~F.exists(found["strict"], lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
@@ -126,52 +143,73 @@ def candidates(text: Column) -> Column:
     return F.transform(F.array(F.struct(strict.alias("strict"), loose.alias("loose"))), merged)[0]
 
 
+def _examples(text: Column) -> Column:
+    """What the classifier learns from: strict spans, loose ones, and long numbers that fail their checks."""
+    text = F.coalesce(text, F.lit(""))
+
+    def telling(span: Column) -> Column:
+        long = F.length(F.regexp_replace(span["value"], "[^0-9]", "")) >= _LEAST_DIGITS
+        return long | (span["kind"] == "ip") | (span["kind"] == "email")
+
+    return F.concat(F.filter(_strict(text), telling), _loose(text))
+
+
 def _estimate(votes: dict[tuple, float], rounds: int = 50) -> dict[tuple, float]:
     """The probability that spans with given votes are personal data, by expectation maximisation.
 
     Each labeler has, for spans that are and that are not, a probability of each of its votes.
+    The form's vote counts double at the start, since it rests on checks of the whole value.
     """
-    true = {v: min(0.95, max(0.05, 0.5 + sum(v) / 4)) for v in votes}
+    true = {v: min(0.95, max(0.05, 0.5 + (v[0] + sum(v)) / 8)) for v in votes}
     for _ in range(rounds):
-        share = sum(n * true[v] for v, n in votes.items()) / sum(votes.values())
-        share = min(0.999, max(0.001, share))
-        odds = {v: math.log(share / (1 - share)) for v in votes}
+        all_yes = sum(n * true[v] for v, n in votes.items())
+        all_no = sum(votes.values()) - all_yes
+        odds = {v: math.log((all_yes + 1) / (all_no + 1)) for v in votes}
         for labeler in range(len(_LABELERS)):
-            for vote in (-1, 0, 1):
+            for vote, (yes, no) in _TRUST.items():
                 own = [v for v in votes if v[labeler] == vote]
-                yes = (sum(votes[v] * true[v] for v in own) + 1) / (sum(votes[v] * true[v] for v in votes) + 3)
-                no = (sum(votes[v] * (1 - true[v]) for v in own) + 1) / (sum(votes[v] * (1 - true[v]) for v in votes) + 3)
+                weight = _log_odds(sum(votes[v] * true[v] for v in own), sum(votes[v] * (1 - true[v]) for v in own), all_yes, all_no, yes, no)
                 for v in own:
-                    odds[v] += math.log(yes / no)
+                    odds[v] += weight
         true = {v: 1 / (1 + math.exp(-max(-30, min(30, x)))) for v, x in odds.items()}
     return true
 
 
+def _log_odds(yes: float, no: float, all_yes: float, all_no: float, trust_yes: float, trust_no: float) -> float:
+    """How much a vote speaks for personal data, from how often it is given and what was trusted before."""
+    trusted = sum(x for x, _ in _TRUST.values())
+    return math.log((yes + trust_yes) / (all_yes + trusted)) - math.log((no + trust_no) / (all_no + trusted))
+
+
 def learn_spans(docs: DataFrame, text_col: str = "text") -> SpanModel:
-    """Train the classifier on all candidate spans of all texts.
+    """Train the classifier on the spans of all texts, and on long numbers that fail their checks.
 
-    The driver gets one count per combination of votes and features, of which there are a
-    few thousand at most.  Without candidates the model accepts strict spans alone.
+    It judges loose spans alone, so it leaves out the form's vote and how common strict spans
+    are.  The driver gets one count per combination of votes and features, whose number is
+    bounded.  Without any example, votes weigh what labelers are trusted with beforehand.
     """
-    spans = docs.select(F.explode(candidates(F.col(text_col))).alias("span")).select("span.kind", *[
+    spans = docs.select(F.explode(_examples(F.col(text_col))).alias("span")).select(_family(F.col("span.kind")).alias("family"), *[
         column.alias(name) for name, column in zip(_FEATURES, _features(F.col("span")))])
-    counts = spans.groupBy("kind", *_FEATURES).count().collect()
-    model = SpanModel()
-    for kind in {row["kind"] for row in counts}:
-        own = [(tuple(row[name] for name in _FEATURES), row["count"]) for row in counts if row["kind"] == kind]
+    counts = spans.groupBy("family", *_FEATURES).count().collect()
+    model, judges = SpanModel(), len(_LABELERS)
+    for family in ("address", "number"):
+        own = [(tuple(row[name] for name in _FEATURES), row["count"]) for row in counts if row["family"] == family]
         votes: dict[tuple, float] = {}
         for features, n in own:
-            votes[features[:len(_LABELERS)]] = votes.get(features[:len(_LABELERS)], 0) + n
+            votes[features[:judges]] = votes.get(features[:judges], 0) + n
         true = _estimate(votes)
-        yes = sum(n * true[x[:len(_LABELERS)]] for x, n in own)
-        no = sum(n for _, n in own) - yes
-        model.prior[kind] = math.log((yes + 1) / (no + 1))
-        for i, name in enumerate(_FEATURES):
-            for value in {x[i] for x, _ in own}:
-                these = [(x, n) for x, n in own if x[i] == value]
-                for_it = sum(n * true[x[:len(_LABELERS)]] for x, n in these)
-                against = sum(n for _, n in these) - for_it
-                model.weight[kind, name, value] = math.log((for_it + 1) / (yes + 2)) - math.log((against + 1) / (no + 2))
+        all_yes = sum(n * true[v] for v, n in votes.items())
+        all_no = sum(votes.values()) - all_yes
+        for i, name in enumerate(_FEATURES[1:], 1):
+            sums = {vote: [0.0, 0.0] for vote in _TRUST} if i < judges else {}
+            for x, n in own:
+                here = sums.setdefault(x[i], [0.0, 0.0])
+                here[0] += n * true[x[:judges]]
+                here[1] += n * (1 - true[x[:judges]])
+            for value, (yes, no) in sums.items():
+                # Words seldom seen say little.
+                model.weight[family, name, value] = _log_odds(yes, no, all_yes, all_no, *_TRUST[value]) if i < judges else math.log(
+                    (yes / (all_yes + 1) + 0.02) / (no / (all_no + 1) + 0.02))
     return model
 
 
@@ -181,15 +219,14 @@ def private_spans(text: Column, model: SpanModel) -> Column:
     Strict spans are all there; loose ones if the model finds them more likely than not.
     A null text has none.
     """
-    weights = [F.lit(x) for (kind, name, value), weight in sorted(model.weight.items()) for x in (f"{kind} {name} {value}", weight)]
-    priors = [F.lit(x) for kind, prior in sorted(model.prior.items()) for x in (kind, prior)]
+    weights = [F.lit(x) for (family, name, value), weight in sorted(model.weight.items()) for x in (f"{family} {name} {value}", weight)]
 
     def likely(span: Column) -> Column:
         if not weights:
             return F.lit(False)
-        score = F.element_at(F.create_map(*priors), span["kind"])
-        for name, value in zip(_FEATURES, _features(span)):
-            score = score + F.coalesce(F.element_at(F.create_map(*weights), F.concat_ws(" ", span["kind"], F.lit(name), value)), F.lit(0.0))
+        score = F.lit(0.0)
+        for name, value in list(zip(_FEATURES, _features(span)))[1:]:
+            score = score + F.coalesce(F.element_at(F.create_map(*weights), F.concat_ws(" ", _family(span["kind"]), F.lit(name), value)), F.lit(0.0))
         return F.coalesce(score > 0, F.lit(False))
 
     kept = F.filter(candidates(text), lambda span: span["strict"] | likely(span))

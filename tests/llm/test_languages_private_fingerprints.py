@@ -67,6 +67,17 @@ def test_strict_spans_equal_plain_patterns(spark):
             assert [(s.kind, s.start, s.end) for s in row.spans] == [("email", 0, len(text))]
 
 
+def test_classifier_tells_phone_numbers_from_other_numbers(spark, sf001):
+    """Numbers and addresses are made up for the test."""
+    right = ["please call 442-555-2960 today", "phone: (442) 555-2960", "write to jo [at] example [dot] com"]
+    wrong = ["ISBN 442-555-2960", "part no 442 555 2960", "see invoice 442-555-2960 again", "serial: 442.555.2960"]
+    table = spark.createDataFrame([(x,) for x in right + wrong], "text string")
+    for corpus in (spark.read.parquet(os.path.join(sf001, "documents.parquet")), table.limit(0)):
+        spans = private_spans(F.col("text"), learn_spans(corpus))
+        found = {row.text: len(row.spans) for row in table.select("text", spans.alias("spans")).collect()}
+        assert found == dict.fromkeys(right, 1) | dict.fromkeys(wrong, 0)
+
+
 def test_redacted_text(spark):
     table = spark.createDataFrame([("é a@b.cd, 10.0.0.1!",), ("clean",), (None,)], "text string")
     spans = private_spans(F.col("text"), learn_spans(table))
