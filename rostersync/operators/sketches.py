@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from rostersync.operators.appearances import roster_sizes
 from rostersync.operators.pairs import pairs_within
+from rostersync.session import shared_dir
 
 
 def approx_distinct_members_by_month(app: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -64,11 +65,11 @@ def approx_heavy_codes(detail_responses: DataFrame, support: float = 0.01, error
     partial = detail_responses.select("reference_code").mapInPandas(
         _misra_gries(capacity), "reference_code string, counter long, rows long"
     )
-    total = partial.agg(F.sum("rows")).scalar()
-    merged = partial.where(F.col("reference_code").isNotNull()).groupBy("reference_code").agg(
-        F.sum("counter").alias("counter")
-    )
-    return merged.where(F.col("counter") >= F.lit(support - error) * total).select(
+    # The merged summaries are written once, so that the total does not read the responses again.
+    shared_dir(detail_responses.sparkSession)
+    merged = partial.groupBy("reference_code").agg(F.sum("counter").alias("counter"), F.sum("rows").alias("rows")).checkpoint()
+    total = merged.agg(F.sum("rows")).scalar()
+    return merged.where(F.col("reference_code").isNotNull() & (F.col("counter") >= F.lit(support - error) * total)).select(
         "reference_code", F.col("counter").cast("double").alias("est_responses")
     )
 

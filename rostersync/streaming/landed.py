@@ -65,6 +65,9 @@ def status_class(status) -> F.Column:
     )
 
 
+_WINDOW_COUNTS = "window_start timestamp, schedule_type string, status_class string, responses long"
+
+
 def response_volume_windows(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
     """Responses per UTC hour of landing, schedule type and status class, counting late rows too.
 
@@ -73,6 +76,8 @@ def response_volume_windows(spark: SparkSession, landing: str, table: str, check
     one from the newest epoch.  A replayed epoch recomputes the same counts, so reading any
     of its attempts gives the same answer.
     """
+    # An empty first epoch, so that there is a table to read when nothing has landed.
+    spark.createDataFrame([], _WINDOW_COUNTS).write.mode("ignore").parquet(f"{table}/epoch={0:012d}/attempt=none")
     details = read_landed(spark, landing, "detail_responses")
     counts = details.groupBy(
         F.window("fetched_at", "1 hour").alias("w"), "schedule_type", status_class(F.col("status")).alias("status_class")
@@ -93,6 +98,6 @@ def response_volume_windows(spark: SparkSession, landing: str, table: str, check
 
 def current_window_counts(spark: SparkSession, table: str) -> DataFrame:
     """The newest count of each window from the per-epoch folders."""
-    rows = spark.read.parquet(table)
+    rows = spark.read.schema(f"{_WINDOW_COUNTS}, epoch long, attempt string").parquet(table)
     latest = F.max_by("responses", F.struct("epoch", "attempt"))
     return rows.groupBy("window_start", "schedule_type", "status_class").agg(latest.cast("bigint").alias("responses"))

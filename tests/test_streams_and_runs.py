@@ -42,6 +42,11 @@ def test_volume_windows_equal_batch_counts(spark, odd, scratch):
     assert got == again == want
 
 
+def test_volume_windows_without_responses(spark, odd, scratch):
+    spark.read.parquet(f"{odd}/detail_responses.parquet").limit(0).write.parquet(f"{scratch}/landing/detail_responses.parquet")
+    assert jobs.response_volume_windows(spark, f"{scratch}/landing", out=f"{scratch}/out").collect() == []
+
+
 def test_sync_batch_replay_reports_nothing_new(spark, sf001, scratch):
     t = Tables.open(spark, sf001)
     # The first batches add schedules; the last ones only change some.
