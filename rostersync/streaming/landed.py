@@ -40,6 +40,9 @@ def listing_stream_ingest(spark: SparkSession, landing: str, table: str, checkpo
     return spark.read.schema(entries.schema).parquet(table)
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def detail_stream_dedup(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
     """Append each distinct detail response once; identical repeats are dropped.
 
@@ -50,11 +53,17 @@ def detail_stream_dedup(spark: SparkSession, landing: str, table: str, checkpoin
     details = read_landed(spark, landing, "detail_responses")
     keyed = details.withColumn("_body_key", F.coalesce(F.sha2("body", 256), F.lit("<no body>")))
     distinct = keyed.dropDuplicates(["batch_id", "schedule_type", "reference_code", "status", "fetched_at", "_body_key"]).drop("_body_key")
-    query = (
-        distinct.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(availableNow=True).start(table)
-    )
-    _run_available(query)
+    # The state is kept on disk, not in the executors' memory; the query takes the setting when it starts.
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = (
+            distinct.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(availableNow=True).start(table)
+        )
+        _run_available(query)
+    finally:
+        spark.conf.set(_STATE_STORE, before)
     return spark.read.schema(details.schema).parquet(table)
 
 
