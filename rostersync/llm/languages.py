@@ -23,19 +23,18 @@ from pyspark.sql import Column, DataFrame, functions as F
 from rostersync.llm.vocabularies import runs, utf8_values
 
 UNDETERMINED = "und"
-_LONGEST_PIECE = 8
-# Longer words are cut, so that their probability stays within a double's range.
-_LONGEST_WORD = 40
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS = regex.compile(r"\p{L}+")
 
 
 @dataclass(eq=False)
 class LanguageModel:
-    """Piece probabilities: row i of ``probability`` is for the piece ``pieces[i]``, a last row of 0 for none."""
+    """Log-probabilities of pieces: row i of ``logs`` is for the piece with hash ``pieces[i]``, a last row for none."""
 
     languages: list[str]
     pieces: np.ndarray
-    probability: np.ndarray
+    longest: int
+    logs: np.ndarray
     name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def __hash__(self):
@@ -45,61 +44,76 @@ class LanguageModel:
         return self.name == other.name
 
 
-def pieces_of(vocabulary: bytes) -> np.ndarray:
-    """A rank file's tokens of up to 8 bytes, each as a number, sorted."""
-    tokens = (base64.b64decode(line.split()[0]) for line in vocabulary.splitlines())
-    return np.unique(np.array([int.from_bytes(x, "big") for x in tokens if 0 < len(x) <= _LONGEST_PIECE and 0 not in x], np.uint64))
+def _by_length(words: list[bytes], most: int = 1 << 17):
+    """Places of words of one length, up to ``most`` bytes or one word at a time, and these words as a matrix of bytes."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    for size in np.unique(sizes):
+        own = np.flatnonzero(sizes == size)
+        for some in np.array_split(own, -(-len(own) // max(1, most // size))):
+            yield some, np.frombuffer(b"".join(words[i] for i in some), np.uint8).reshape(-1, size)
 
 
-def _cuts(words: np.ndarray, pieces: np.ndarray):
-    """(start, end, piece of each word) for every stretch of words of one length; len(pieces) if it is no piece."""
-    letters = words.astype(np.uint64)
-    for end in range(1, words.shape[1] + 1):
-        key = np.zeros(len(words), np.uint64)
-        for length in range(1, min(end, _LONGEST_PIECE) + 1):
-            key = key | (letters[:, end - length] << np.uint64(8 * (length - 1)))
-            at = np.minimum(np.searchsorted(pieces, key), len(pieces) - 1)
-            yield end - length, end, np.where(pieces[at] == key, at, len(pieces))
+def _hashes(words: np.ndarray, longest: int):
+    """For each length from 1 to ``longest``, a hash of every stretch of the words, by its start."""
+    letters = found = words.astype(np.uint64)
+    yield found
+    for length in range(2, min(words.shape[1], longest) + 1):
+        found = found[:, :-1] * _MULTIPLIER + letters[:, length - 1:]
+        yield found
 
 
-def _forward(words: np.ndarray, model: LanguageModel):
-    """The probability of every start of the words, summed over all segmentations, and the cuts."""
-    cuts = list(_cuts(words, model.pieces))
-    total = np.zeros((words.shape[1] + 1, len(words), len(model.languages)))
-    total[0] = 1
-    for start, end, piece in cuts:
-        total[end] += total[start] * model.probability[piece]
-    return total, cuts
+def pieces_of(vocabulary: bytes) -> tuple[np.ndarray, int]:
+    """Sorted hashes of a rank file's tokens, and the length of the longest."""
+    tokens = [base64.b64decode(line.split()[0]) for line in vocabulary.splitlines()]
+    longest = max(map(len, tokens))
+    return np.unique(np.concatenate([list(_hashes(matrix, longest))[-1][:, 0] for _, matrix in _by_length(tokens)])), longest
 
 
-def _by_length(words: list[bytes]):
-    """Places of the words of each length, and these words as a matrix of bytes."""
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    for size in np.unique(sizes):
-        own = np.flatnonzero(sizes == size)
-        yield own, np.frombuffer(b"".join(words[i] for i in own), np.uint8).reshape(-1, size)
+def _pieces_in(words: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """The piece that ends at each byte of the words with each length, as [end, length - 1, word]; len(pieces) if none does."""
+    size = words.shape[1]
+    found = np.full((size + 1, min(size, model.longest), len(words)), len(model.pieces), np.int32)
+    for i, hashes in enumerate(_hashes(words, model.longest)):
+        at = np.minimum(np.searchsorted(model.pieces, hashes), len(model.pieces) - 1)
+        found[i + 1:, i] = np.where(model.pieces[at] == hashes, at, len(model.pieces)).T
+    return found
+
+
+def _last_pieces(end: int, total: np.ndarray, pieces: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """What each possible last piece adds to the probability of the first ``end`` bytes, relative to that of one byte less."""
+    before = total[max(0, end - pieces.shape[1]):end][::-1]
+    return np.exp(model.logs[pieces[end, :len(before)]] + before - total[end - 1])
+
+
+def _forward(words: np.ndarray, model: LanguageModel):
+    """The log-probability of every start of the words, summed over all segmentations, and the pieces in them."""
+    pieces = _pieces_in(words, model)
+    total = np.zeros((len(pieces), len(words), len(model.languages)))
+    for end in range(1, len(total)):
+        total[end] = total[end - 1] + np.log(_last_pieces(end, total, pieces, model).sum(axis=0))
+    return total, pieces
 
 
 def words_in(text: str) -> list[bytes]:
     """Runs of letters in lower case, with the space that pieces at a word's start have."""
-    words = [b" " + x.encode() for x in _LETTERS.findall(text.lower())]
-    return [word[i:i + _LONGEST_WORD] for word in words for i in range(0, len(word), _LONGEST_WORD)]
+    return [b" " + x.encode() for x in _LETTERS.findall(text.lower())]
 
 
 def expected_pieces(words: list[bytes], times: np.ndarray, model: LanguageModel) -> np.ndarray:
     """How often each piece is expected in each language, for words that occur ``times[word, language]`` times."""
-    expected = np.zeros_like(model.probability)
+    expected = np.zeros_like(model.logs)
     for own, matrix in _by_length(words):
-        forward, cuts = _forward(matrix, model)
-        backward = np.zeros_like(forward)
-        backward[-1] = 1
-        for start, end, piece in reversed(cuts):
-            backward[start] += backward[end] * model.probability[piece]
-        weight = times[own] / forward[-1]
-        for start, end, piece in cuts:
-            share = forward[start] * model.probability[piece] * backward[end] * weight
-            for language in range(share.shape[1]):
-                expected[:, language] += np.bincount(piece, share[:, language], len(expected))
+        total, pieces = _forward(matrix, model)
+        # How often a piece is expected to end at each byte.
+        ends = np.zeros_like(total)
+        ends[-1] = times[own]
+        for end in range(len(total) - 1, 0, -1):
+            last = _last_pieces(end, total, pieces, model)
+            last *= ends[end] / last.sum(axis=0)
+            ends[end - len(last):end] += last[::-1]
+            piece = pieces[end, :len(last)].ravel()
+            known = np.flatnonzero(piece < len(model.pieces))
+            np.add.at(expected, piece[known], last.reshape(-1, last.shape[2])[known])
     return expected
 
 
@@ -111,11 +125,11 @@ def learn_languages(labelled: DataFrame, vocabulary: bytes, most_texts: int = 20
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
-    languages, pieces = sorted(sizes), pieces_of(vocabulary)
+    languages, (pieces, longest) = sorted(sizes), pieces_of(vocabulary)
     sample = usable.sampleBy("lang", {lang: min(1.0, most_texts / n) for lang, n in sizes.items()}, seed=1)
-    even = np.full((len(pieces) + 1, len(languages)), 1 / len(pieces))
-    even[-1] = 0
-    model = LanguageModel(languages, pieces, even)
+    even = np.full((len(pieces) + 1, len(languages)), -np.log(len(pieces)))
+    even[-1] = -np.inf
+    model = LanguageModel(languages, pieces, longest, even)
     for _ in range(rounds if languages else 0):
         def expect(batches, model=model):
             for batch in batches:
@@ -133,8 +147,9 @@ def learn_languages(labelled: DataFrame, vocabulary: bytes, most_texts: int = 20
         found = sample.mapInArrow(expect, "piece long, language long, n double").groupBy("piece", "language").agg(F.sum("n").alias("n")).toArrow()
         counts = np.full_like(even, 0.01)
         counts[found.column("piece").to_numpy(), found.column("language").to_numpy()] += found.column("n").to_numpy()
-        counts[-1] = 0
-        model = LanguageModel(languages, pieces, counts / counts.sum(axis=0))
+        logs = np.log(counts / counts[:-1].sum(axis=0))
+        logs[-1] = -np.inf
+        model = LanguageModel(languages, pieces, longest, logs)
     return model
 
 
@@ -165,7 +180,7 @@ class _Scores(dict):
             words = list(chain.from_iterable(parts))
             each = np.ones((len(words), self.values.shape[1]))
             for own, matrix in _by_length(words):
-                each[own, :-1] = np.log(_forward(matrix, self.model)[0][-1])
+                each[own, :-1] = _forward(matrix, self.model)[0][-1]
             owner = np.repeat(np.arange(len(parts)), [len(x) for x in parts])
             self.values = np.r_[self.values, np.stack([np.bincount(owner, x, len(parts)) for x in each.T], axis=1)]
         owner = np.repeat(np.arange(len(texts)), sizes)
@@ -181,7 +196,8 @@ def language(text: Column, model: LanguageModel) -> Column:
     """A struct of ``language`` and ``score``, its probability among the model's languages.
 
     A text that is null or has no letter, and every text if the model knows no language, is
-    ``und`` with score 0.
+    ``und`` with score 0.  Of equally probable languages the first by name counts.  Words and
+    texts of any length are scored whole.
     """
     names = np.array([*model.languages, UNDETERMINED])
 

@@ -1,11 +1,15 @@
 """Byte-pair merging over numpy arrays.
 
-Both functions give what merging one pair at a time gives: always the pair of lowest rank,
+All functions give what merging one pair at a time gives: always the pair of lowest rank,
 and of equal ones the leftmost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cached_property
+from heapq import heapify, heappop, heappush
+
 import numpy as np
 
 NO_MERGE = np.int32(2**31 - 1)
@@ -49,6 +53,12 @@ class MergeTable:
     def _slots(self, keys):
         return ((keys.astype(np.uint64) * _FACTOR) >> self._shift).astype(np.int64)
 
+    @cached_property
+    def by_pair(self) -> dict[int, tuple[int, int]]:
+        """Rank and merged symbol by the pair's symbols, the left one in the upper 32 bits."""
+        used = self._keys != _EMPTY
+        return dict(zip(self._keys[used].tolist(), zip(self._rank[used].tolist(), self._merged[used].tolist())))
+
     def find(self, left, right):
         """Ranks (NO_MERGE where the pair never merges) and merged symbols of pairs."""
         shape = left.shape
@@ -123,13 +133,11 @@ def merge_ragged(symbols, lengths, table: MergeTable):
     return out[np.argsort(rows, kind="stable")], result
 
 
-def merge_padded(symbols, lengths, table: MergeTable, widest: int = 256):
+def merge_padded(symbols, lengths, table: MergeTable):
     """Merge sequences that lie one after another in ``symbols``; none may be empty.
 
     Sequences of like length share a padded matrix; in each round every row merges its
-    leftmost pair of lowest rank and closes the gap.  Sequences over ``widest`` symbols would
-    need as many rounds over as wide rows, so merge_ragged takes them.  Returns merged
-    symbols and lengths.
+    leftmost pair of lowest rank and closes the gap.  Returns merged symbols and lengths.
     """
     lengths = np.asarray(lengths, np.int64)
     symbols, starts = np.asarray(symbols, np.int32), _starts(lengths)
@@ -140,15 +148,9 @@ def merge_padded(symbols, lengths, table: MergeTable, widest: int = 256):
         rows_of.append(np.repeat(rows, sizes))
         kept.append(matrix[np.arange(matrix.shape[1]) < sizes[:, None]])
 
-    long = np.flatnonzero(lengths > widest)
-    if len(long):
-        merged, sizes = merge_ragged(np.concatenate([symbols[starts[i]:starts[i] + lengths[i]] for i in long]), lengths[long], table)
-        result[long] = sizes
-        rows_of.append(np.repeat(long, sizes))
-        kept.append(merged)
     low, width = 0, 4
-    while low < widest:
-        rows = np.flatnonzero((lengths > low) & (lengths <= min(width, widest)))
+    while low < lengths.max(initial=0):
+        rows = np.flatnonzero((lengths > low) & (lengths <= width))
         low, width = width, width * 2
         if not len(rows):
             continue
@@ -178,3 +180,52 @@ def merge_padded(symbols, lengths, table: MergeTable, widest: int = 256):
     if not kept:
         return np.zeros(0, np.int32), result
     return np.concatenate(kept)[np.argsort(np.concatenate(rows_of), kind="stable")], result
+
+
+def merge_by_queue(symbols, table: MergeTable) -> list[int]:
+    """Merge one sequence by a queue of its pairs; twice the length takes little more than twice the time."""
+    rank, _ = table.find(symbols[:-1], symbols[1:])
+    # An entry is one number: the pair's rank, then where its left symbol is.
+    places = np.flatnonzero(rank != NO_MERGE)
+    queue = ((rank[places].astype(np.int64) << 32) | places).tolist()
+    heapify(queue)
+    known, symbols, end = table.by_pair, symbols.tolist(), len(symbols)
+    before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+    while queue:
+        entry = heappop(queue)
+        left = entry & 0xFFFFFFFF
+        right = after[left]
+        if symbols[left] < 0 or right == end:
+            continue
+        found = known.get(symbols[left] << 32 | symbols[right])
+        # An entry is out of date once one of its symbols has merged with another.
+        if found is None or found[0] != entry >> 32:
+            continue
+        symbols[left], symbols[right] = found[1], -1
+        after[left] = right = after[right]
+        if right < end:
+            before[right] = left
+        for at, then in ((before[left], left), (left, right)):
+            if at >= 0 and then < end and (pair := known.get(symbols[at] << 32 | symbols[then])):
+                heappush(queue, pair[0] << 32 | at)
+    return [x for x in symbols if x >= 0]
+
+
+def merge_sequences(symbols, lengths, table: MergeTable, together: Callable, widest: int = 256):
+    """Merge sequences by ``together``, which is merge_ragged or merge_padded.
+
+    Both take a number of rounds that grows with the longest sequence, and each round costs its
+    length; so sequences over ``widest`` symbols are merged by queue.  Returns merged symbols
+    and lengths.
+    """
+    symbols, lengths = np.asarray(symbols, np.int32), np.asarray(lengths, np.int64)
+    long = lengths > widest
+    if not long.any():
+        return together(symbols, lengths, table)
+    apart, sizes = np.repeat(long, lengths), np.zeros(len(lengths), np.int64)
+    short, sizes[~long] = together(symbols[~apart], lengths[~long], table)
+    queued = [merge_by_queue(x, table) for x in np.split(symbols[apart], np.cumsum(lengths[long])[:-1])]
+    sizes[long] = [len(x) for x in queued]
+    apart, merged = np.repeat(long, sizes), np.zeros(int(sizes.sum()), np.int32)
+    merged[~apart], merged[apart] = short, np.concatenate(queued)
+    return merged, sizes

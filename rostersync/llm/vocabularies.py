@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
-from rostersync.llm.merges import MergeTable, merge_padded, merge_ragged
+from rostersync.llm.merges import MergeTable, merge_padded, merge_ragged, merge_sequences
 
 # Characters that Unicode calls white space.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -159,9 +159,9 @@ class RankedBytes(PieceStore):
         whole = np.fromiter((self._rank.get(part, -1) for part in coded), np.int32, len(coded))
         sizes = np.ones(len(coded), np.int64)
         rest = np.flatnonzero(whole < 0)
-        merged, sizes[rest] = merge_padded(
+        merged, sizes[rest] = merge_sequences(
             self._byte[np.frombuffer(b"".join(coded[i] for i in rest), np.uint8)],
-            np.fromiter((len(coded[i]) for i in rest), np.int64, len(rest)), self._table,
+            np.fromiter((len(coded[i]) for i in rest), np.int64, len(rest)), self._table, merge_padded,
         )
         from_merges = np.repeat(whole < 0, sizes)
         ids = np.zeros(int(sizes.sum()), np.int32)
@@ -207,7 +207,7 @@ class WordPairs(PieceStore):
         """Ids of words that lie one after another in ``coded``, and how many each of n pieces has."""
         symbols, last = self._inner[coded], np.cumsum(lengths) - 1
         symbols[last] = self._last[coded[last]]
-        ids, sizes = merge_ragged(symbols, lengths, self._table)
+        ids, sizes = merge_sequences(symbols, lengths, self._table, merge_ragged)
         return ids, np.bincount(piece_of, sizes, n).astype(np.int64)
 
     def _plain(self, pieces: list[bytes]):

@@ -1,13 +1,16 @@
 """Languages by held-out accuracy, personal data against plain regular expressions, fingerprints against brute force."""
 
+import base64
 import os
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from rostersync.llm import fingerprints as prints
-from rostersync.llm import jobs
+from rostersync.llm import jobs, languages
 from rostersync.llm.private import learn_spans, private_spans, redacted
+from rostersync.llm.vocabularies import read_vocabulary, tokenizer_path
 
 
 def test_languages_of_held_out_documents(spark, sf001):
@@ -18,15 +21,51 @@ def test_languages_of_held_out_documents(spark, sf001):
 
 
 def test_texts_without_letters_and_without_training(spark):
-    from rostersync.llm.languages import language, learn_languages
-    from rostersync.llm.vocabularies import read_vocabulary, tokenizer_path
     vocabulary = read_vocabulary(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
     table = spark.createDataFrame([("the house and the garden", "en"), ("das Haus und der Garten", "de"), (None, "en"), ("12 !", "de"), ("", None)],
                                   "text string, lang string")
-    model = learn_languages(table, vocabulary)
-    assert [r[0].language for r in table.select(language(F.col("text"), model)).collect()] == ["en", "de", "und", "und", "und"]
-    untaught = learn_languages(table.limit(0), vocabulary)
-    assert {tuple(r[0]) for r in table.select(language(F.col("text"), untaught)).collect()} == {("und", 0.0)}
+    model = languages.learn_languages(table, vocabulary)
+    assert [r[0].language for r in table.select(languages.language(F.col("text"), model)).collect()] == ["en", "de", "und", "und", "und"]
+    untaught = languages.learn_languages(table.limit(0), vocabulary)
+    assert {tuple(r[0]) for r in table.select(languages.language(F.col("text"), untaught)).collect()} == {("und", 0.0)}
+
+
+def test_sums_over_all_segmentations(spark):
+    """Every way to cut short words is listed; pieces and probabilities are made up for the test."""
+    tokens = [b" ", b"a", b"b", b"ab", b"ba", b" a", b"aba", b" abab"]
+    pieces, longest = languages.pieces_of(b"\n".join(base64.b64encode(x) + b" 0" for x in tokens))
+    chances = np.random.default_rng(1).dirichlet(np.ones(len(pieces)), 2).T
+    model = languages.LanguageModel(["x", "y"], pieces, longest, np.log(np.r_[chances, [[1e-300, 1e-300]]]))
+    model.logs[-1] = -np.inf
+    chance = {x: chances[np.searchsorted(pieces, languages.pieces_of(base64.b64encode(x) + b" 0")[0][0])] for x in tokens}
+
+    def cuts(word):
+        return [[word[:i], *rest] for i in range(1, len(word) + 1) if word[:i] in chance for rest in cuts(word[i:])] if word else [[]]
+
+    words = [b" a", b" ab", b" abab", b" babaab", b" ab"]
+    times = np.arange(10.0).reshape(5, 2)
+    expected = {x: np.zeros(2) for x in tokens}
+    for own, matrix in languages._by_length(words):
+        total = languages._forward(matrix, model)[0][-1]
+        for i, logs in zip(own, total):
+            ways = [(cut, np.prod([chance[x] for x in cut], axis=0)) for cut in cuts(words[i])]
+            whole = sum(p for _, p in ways)
+            assert np.allclose(logs, np.log(whole))
+            for cut, p in ways:
+                for x in cut:
+                    expected[x] += times[i] * p / whole
+    found = languages.expected_pieces(words, times, model)
+    for x, n in expected.items():
+        assert np.allclose(found[np.searchsorted(pieces, languages.pieces_of(base64.b64encode(x) + b" 0")[0][0])], n)
+
+
+def test_very_long_words_and_ties_have_a_language(spark):
+    table = spark.createDataFrame([("haus" * 20000, "de"), ("house" * 20000, "en"), ("zz", None)], "text string, lang string")
+    vocabulary = read_vocabulary(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    model = languages.learn_languages(table, vocabulary)
+    assert [r[0].language for r in table.limit(2).select(languages.language(F.col("text"), model)).collect()] == ["de", "en"]
+    even = languages.LanguageModel(["b", "c"], model.pieces, model.longest, np.repeat(model.logs[:, :1], 2, axis=1))
+    assert {tuple(r[0]) for r in table.select(languages.language(F.col("text"), even)).collect()} == {("b", 0.5)}
 
 
 # Made up for the test; none of these belongs to anyone.

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -47,6 +48,19 @@ def test_byte_level_ids_are_the_librarys_and_decode_to_the_text(docs, ranks):
         assert bytes(row.text).decode() == text
 
 
+def test_words_of_a_million_letters(ranks):
+    """The encoder merges them in seconds; shorter ones of few letters, which repeat pairs a lot, equal the library's."""
+    store, draw = ranked_bytes(ranks), random.Random(3)
+    library = tiktoken.Encoding("own", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=store._rank, special_tokens={})
+    for letters in ("ab", "aaab", "é漢a", "etaoinshrdlu"):
+        text = "".join(draw.choices(letters, k=5000))
+        assert store.encode([text.encode(), b"the end"])[0].tolist() == library.encode_ordinary(text) + library.encode_ordinary("the end")
+    text = "".join(draw.choices("etaoinshrdlu", k=1_000_000)).encode()
+    started = time.monotonic()
+    ids = store.encode([text])[0]
+    assert time.monotonic() - started < 60 and store.decode(ids.tolist()) == text
+
+
 def test_counts_are_the_librarys(docs):
     vocabulary = read_vocabulary(tokenizer_path("word_bpe_49k.json"))
     counts = dict(docs.select("doc_id", token_count(F.col("text"), vocabulary)).collect())
