@@ -8,7 +8,6 @@ gives rise to on the agenda.  Characters that no piece covers become bytes.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -16,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, functions as F
 from sentencepiece import SentencePieceProcessor
 
+from rostersync.llm.kept import kept
 from rostersync.llm.vocabularies import PieceStore, runs, utf8_values
 
 _SPACE = "▁"
@@ -112,10 +112,9 @@ class ScoredPieces(PieceStore):
         return np.array(ids, np.int32), np.array(counts, np.int64)
 
 
-@lru_cache(maxsize=1)
 def scored_pieces(content: bytes) -> ScoredPieces:
     """The process's encoder of a model file, kept from task to task."""
-    return ScoredPieces(content)
+    return kept(ScoredPieces, content)
 
 
 def piece_ids(text: Column, model: bytes) -> Column:

@@ -12,7 +12,7 @@ import base64
 import uuid
 from collections import Counter
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -20,10 +20,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, functions as F
 
+from rostersync.llm.kept import kept
 from rostersync.llm.vocabularies import runs, utf8_values
 
 UNDETERMINED = "und"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SLOT_SHIFT = np.uint64(44)
 _LETTERS = regex.compile(r"\p{L}+")
 
 
@@ -37,6 +39,13 @@ class LanguageModel:
     logs: np.ndarray
     name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    @cached_property
+    def slots(self) -> np.ndarray:
+        """Which upper bits of a hash some piece has: most stretches of letters are no piece, which this tells fast."""
+        slots = np.zeros(1 << 20, bool)
+        slots[self.pieces >> _SLOT_SHIFT] = True
+        return slots
+
     def __hash__(self):
         return hash(self.name)
 
@@ -74,8 +83,10 @@ def _pieces_in(words: np.ndarray, model: LanguageModel) -> np.ndarray:
     size = words.shape[1]
     found = np.full((size + 1, min(size, model.longest), len(words)), len(model.pieces), np.int32)
     for i, hashes in enumerate(_hashes(words, model.longest)):
-        at = np.minimum(np.searchsorted(model.pieces, hashes), len(model.pieces) - 1)
-        found[i + 1:, i] = np.where(model.pieces[at] == hashes, at, len(model.pieces)).T
+        word, start = np.nonzero(model.slots[hashes >> _SLOT_SHIFT])
+        at = np.minimum(np.searchsorted(model.pieces, hashes[word, start]), len(model.pieces) - 1)
+        same = model.pieces[at] == hashes[word, start]
+        found[start[same] + i + 1, i, word[same]] = at[same]
     return found
 
 
@@ -187,11 +198,6 @@ class _Scores(dict):
         return np.stack([np.bincount(owner, x, len(texts)) for x in self.values[numbers].T], axis=1)
 
 
-@lru_cache(maxsize=1)
-def _scores(model: LanguageModel) -> _Scores:
-    return _Scores(model)
-
-
 def language(text: Column, model: LanguageModel) -> Column:
     """A struct of ``language`` and ``score``, its probability among the model's languages.
 
@@ -205,7 +211,7 @@ def language(text: Column, model: LanguageModel) -> Column:
     def identify(texts: pa.Array) -> pa.Array:
         best, score = [np.zeros(0, np.int64)], [np.zeros(0)]
         for part in runs(utf8_values(texts)):
-            found = _scores(model).of(part)
+            found = kept(_Scores, model).of(part)
             logs, unknown = found[:, :-1], (found[:, -1] == 0) | (len(names) == 1)
             if len(names) == 1:
                 logs = np.zeros((len(part), 1))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from rostersync.llm.vocabularies import runs, utf8_values
-from rostersync.llm.words import rolling, word_hashes
+from rostersync.llm.words import TEXT_BYTES, rolling, word_hashes
 
 # Text per group of hashes and of documents that one task holds at a time.
 _GROUP_BYTES = 8_000_000
@@ -74,8 +74,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc
         for batch in batches:
             ids_of = batch.column(0).to_numpy(zero_copy_only=False)
             done = 0
-            for texts in runs(utf8_values(batch.column(1))):
-                hashes, sizes = word_hashes.of([x.split() for x in texts])
+            for texts in runs(utf8_values(batch.column(1)), TEXT_BYTES):
+                hashes, sizes = word_hashes([x.split() for x in texts])
                 ids = np.repeat(ids_of[done:done + len(texts)], sizes)
                 left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(hashes))
                 done += len(texts)
@@ -104,7 +104,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc
             own = hashes[slice(*np.searchsorted(ids, [doc, doc + 1]))] if doc is not None else hashes[:0]
             n_words.append(len(words))
             if len(own):
-                starts = np.flatnonzero(np.isin(rolling(word_hashes.of([words])[0], window), own))
+                starts = np.flatnonzero(np.isin(rolling(word_hashes([words])[0], window), own))
                 edge = np.zeros(len(words) + 1, np.int64)
                 np.add.at(edge, starts, 1)
                 np.add.at(edge, starts + window, -1)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from rostersync.llm.components import components, local_roots
 from rostersync.llm.vocabularies import runs, utf8_values
-from rostersync.llm.words import mixed, rolling, word_hashes
+from rostersync.llm.words import TEXT_BYTES, mixed, rolling, word_hashes
 from rostersync.session import shared_dir, work_dir
 
 # The table that tells how common shingles are: 2 MB, however many texts there are.
@@ -29,7 +29,7 @@ _BUCKETS = 128
 
 def shingle_sets(texts: list[bytes], n: int) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's runs of n words, or of all its words if fewer; ASCII case is ignored."""
-    hashes, sizes = word_hashes.of([text.lower().split() for text in texts])
+    hashes, sizes = word_hashes([text.lower().split() for text in texts])
     every, ends = rolling(hashes, n), np.cumsum(sizes)
     return [
         np.unique(every[end - size:end - n + 1]) if size >= n else rolling(hashes[end - size:end], size) if size else every[:0]
@@ -73,8 +73,8 @@ def _frequencies(texts: DataFrame, n: int) -> np.ndarray:
     def count(batches):
         table = np.zeros(_SLOTS, np.int64)
         for batch in batches:
-            for part in runs(utf8_values(batch.column(0))):
-                table += np.bincount((np.concatenate(shingle_sets(part, n)) >> _SLOT_SHIFT).astype(np.int64), minlength=_SLOTS)
+            for part in runs(utf8_values(batch.column(0)), TEXT_BYTES):
+                np.add.at(table, (np.concatenate(shingle_sets(part, n)) >> _SLOT_SHIFT).astype(np.int64), 1)
         # Counts beyond 16 bits go out in several parts.
         while table.any():
             some = np.minimum(table, 65535)
@@ -161,7 +161,7 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     def profile(batches):
         for batch in batches:
             done = 0
-            for part in runs(utf8_values(batch.column(1))):
+            for part in runs(utf8_values(batch.column(1)), TEXT_BYTES):
                 sets = shingle_sets(part, n)
                 firsts = [rarest(x).view(np.int64) if len(x) else x.view(np.int64) for x in sets]
                 signatures = np.array([_signature(x) for x in sets], np.int64)
@@ -213,7 +213,7 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     def unfold(batches):
         for batch in batches:
             done = 0
-            for part in runs(utf8_values(batch.column("text"))):
+            for part in runs(utf8_values(batch.column("text")), TEXT_BYTES):
                 rows, found = batch.slice(done, len(part)), shingle_sets(part, n)
                 done += len(part)
                 # Another text under the same id has another signature.

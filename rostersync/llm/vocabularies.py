@@ -10,7 +10,6 @@ import base64
 import json
 import os
 import re
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -18,6 +17,7 @@ import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
+from rostersync.llm.kept import kept
 from rostersync.llm.merges import MergeTable, merge_padded, merge_ragged, merge_sequences
 
 # Characters that Unicode calls white space.
@@ -260,13 +260,11 @@ class WordPairs(PieceStore):
         return np.concatenate([ids for _, (ids, _) in done])[np.argsort(owner, kind="stable")], counts
 
 
-@lru_cache(maxsize=1)
 def ranked_bytes(content: bytes) -> RankedBytes:
     """The process's encoder of a rank file, kept from task to task."""
-    return RankedBytes(content)
+    return kept(RankedBytes, content)
 
 
-@lru_cache(maxsize=1)
 def word_pairs(content: bytes) -> WordPairs:
     """The process's encoder of a tokenizers file, kept from task to task."""
-    return WordPairs(content)
+    return kept(WordPairs, content)

@@ -7,6 +7,10 @@ from itertools import chain
 import numpy as np
 import xxhash
 
+from rostersync.llm.kept import kept
+
+# So many bytes of text are split into words at a time, which take up about twenty times the space.
+TEXT_BYTES = 1_000_000
 _MULTIPLIER = 0xD1342543DE82EF95
 
 
@@ -27,7 +31,9 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.uint64, int(sizes.sum())), sizes
 
 
-word_hashes = WordHashes()
+def word_hashes(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of split texts one after another, and how many each has."""
+    return kept(WordHashes).of(texts)
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
