@@ -32,10 +32,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that link by their shingles, the one with the smallest id; of rows that share an id, one."""
+    """Of documents that link by their shingles, the one with the smallest id; rows that share an id stay unless their texts are equal."""
     others = shingles.similar_texts(docs).where("component_id != doc_id").select("doc_id").distinct()
-    # Rows without an id are told apart by their text.
-    same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy("text")
+    # Rows that share an id, or have none, are told apart by their text.
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("text")
     left = _documents(docs).join(others, "doc_id", "left_anti").withColumn("copy", F.row_number().over(same)).where("copy = 1")
     return left.select(*[F.col("text") if c == "text" else F.col(f"document.`{c}`") for c in docs.columns])
 
