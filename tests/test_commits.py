@@ -83,6 +83,15 @@ def test_runs_on_one_root(spark, early, late, scratch):
     assert ("batch-1", 2, "digest", "- 2026-03: 1 new schedules") in {(r, min(n, 2), k, c) for r, n, k, c in after}
 
 
+def test_state_after_the_median_batch(spark, early, scratch):
+    shows = jobs.state_as_of_batch(spark, early, out=scratch)
+    assert {r.schedule_id: r.title for r in shows.collect()} == {1: "One again", 3: "Three"}
+    assert [c.name for c in StateLog(spark, scratch).commits()] == ["through-2"]
+    # Read again, the state comes from that commit.
+    assert jobs.state_as_of_batch(spark, early, out=scratch).count() == 2
+    assert len(StateLog(spark, scratch).commits()) == 1
+
+
 def test_a_run_stopped_after_its_commit_is_finished_by_the_next(spark, early, scratch):
     def stop(commit):
         raise InterruptedError

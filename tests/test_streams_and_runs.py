@@ -49,8 +49,8 @@ def test_volume_windows_without_responses(spark, odd, scratch):
 
 def test_sync_batch_replay_reports_nothing_new(spark, sf001, scratch):
     t = Tables.open(spark, sf001)
-    # The first batches add schedules; the last ones only change some.
-    b = t.detail_responses.where("status = 200").agg(F.min("batch_id")).first()[0]
+    # Many batches only change stored schedules; this one adds some.
+    b = jobs.classify_changes(spark, sf001).where("status = 'new'").agg(F.min("batch_id")).first()[0]
     first = jobs.sync_batch(spark, sf001, b=b, out=scratch)
     log, initial = StateLog(spark, scratch), State(t.shows, t.members, t.show_members)
     state, messages = log.newest(initial), _sorted(read_outbox(spark, scratch))
