@@ -101,7 +101,8 @@ class StateLog:
 
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
-        parts = (name.split(".") for name in self._names("commits"))
+        # A run's name may hold dots; its number and attempt do not.
+        parts = ((number, *rest.rsplit(".", 1)) for number, rest in (name.split(".", 1) for name in self._names("commits")))
         return [Commit(int(number), name, attempt) for number, name, attempt in parts]
 
     def _content(self, commit: Commit | None) -> dict:

@@ -92,6 +92,12 @@ def test_state_after_the_median_batch(spark, early, scratch):
     assert len(StateLog(spark, scratch).commits()) == 1
 
 
+def test_a_run_name_may_hold_dots(spark, scratch):
+    log = StateLog(spark, scratch)
+    written = log.commit_tables(None, "season-1.5", "run-a")
+    assert log.commits() == [written] and log.find("season-1.5") == written
+
+
 def test_a_run_stopped_after_its_commit_is_finished_by_the_next(spark, early, scratch):
     def stop(commit):
         raise InterruptedError
