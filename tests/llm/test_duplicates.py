@@ -8,7 +8,7 @@ import pytest
 from rostersync.llm.components import components
 from rostersync.llm.passages import drop_repeated_passages
 from rostersync.llm.shingles import similar_texts
-from rostersync.llm.vectors import near_vectors
+from rostersync.llm.vectors import block_links, block_pairs, near_vectors
 
 
 def made_up_texts():
@@ -98,6 +98,28 @@ def test_near_vectors_equal_all_pairs(spark):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def test_blocks_of_vectors_are_paired_without_a_shuffle(spark):
+    stacked = spark.createDataFrame([(i, size, b"", b"") for i in range(5) for size in (2, 3)], "block int, size int, ids binary, vectors binary")
+    pairs = block_pairs(stacked)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+    assert sorted((r.a, r.b, r.size) for r in pairs.collect()) == [(a, b, size) for a in range(5) for b in range(a, 5) for size in (2, 3)]
+
+
+@pytest.mark.parametrize("same", [True, False])
+def test_links_of_large_blocks_are_summed_up_in_parts(same):
+    draw = np.random.default_rng(6)
+    unit = draw.normal(size=(9, 8))[draw.integers(0, 9, 150)] + draw.normal(size=(150, 8)) * 0.1
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    left, right = (unit, unit) if same else (unit[:70], unit[70:])
+    count, roots = block_links(left, right, 0.9, same, step=32)
+    near = np.triu(unit @ unit.T >= 0.9, 1)
+    if not same:
+        near[:70, :70] = near[70:, 70:] = False
+    assert count.tolist() == (near.sum(axis=0) + near.sum(axis=1)).tolist()
+    assert roots.tolist() == smallest_reachable(150, list(zip(*np.nonzero(near))))
+
+
 def test_components_of_long_chains(spark):
     order = list(range(200))
     random.Random(5).shuffle(order)
