@@ -31,3 +31,8 @@ def test_diff_runs_without_python_workers(spark, sf001):
 def test_period_filter_reaches_the_listing_scan(spark, sf001):
     plan = _plan(jobs.select_period(spark, sf001))
     assert "EqualTo(year,2025)" in plan and "EqualTo(month,3)" in plan
+
+
+def test_listing_bodies_are_dealt_out_before_they_are_parsed(spark, sf001):
+    plan = _plan(jobs.scan_listings(spark, sf001))
+    assert plan.index("Generate") < plan.index("Exchange hashpartitioning(batch_id")
