@@ -1,5 +1,6 @@
 """Token ids, counts and packing against the tokenizer libraries and exact round trips."""
 
+import cProfile
 import os
 import random
 import time
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from rostersync.llm.matrices import packed_matrices
 from rostersync.llm.packing import Layout, pack, token_pieces
 from rostersync.llm.tokens import token_count, token_ids, token_text
-from rostersync.llm.vocabularies import BYTE_LEVEL_SPLIT, WordPairs, ranked_bytes, read_vocabulary, tokenizer_path
+from rostersync.llm.vocabularies import BYTE_LEVEL_SPLIT, RankedBytes, WordPairs, ranked_bytes, read_vocabulary, tokenizer_path
 
 # Made up for the test: odd spacing, scripts, special tokens' strings and very long words.
 TEXTS = [
@@ -48,6 +49,26 @@ def test_byte_level_ids_are_the_librarys_and_decode_to_the_text(docs, ranks):
         assert bytes(row.text).decode() == text
 
 
+def test_byte_level_pieces_at_all_kinds_of_white_space(ranks):
+    # Made-up texts: wide and control spaces next to words, marks and cut characters.
+    store, rng = ranked_bytes(ranks), random.Random(4)
+    library = tiktoken.Encoding("own", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=store._rank, special_tokens={})
+    parts = [*(x.encode() for x in [*"ab Z\t\n\r\x0b\x0c\x1c\x85\xa0\u2003\u3000\u200bé日😀0.'", "  ", "'s", " the"]), b"\xc2", b"\x85", b"\xe2\x80"]
+    texts = [b"".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
+    ids, counts = store.encode(texts)
+    for text, own in zip(texts, np.split(ids, np.cumsum(counts)[:-1])):
+        assert own.tolist() == library.encode_ordinary(text.decode("utf-8", "replace"))
+
+
+@pytest.mark.parametrize("kind, name", [(RankedBytes, "byte_bpe_50k.tiktoken"), (WordPairs, "word_bpe_49k.json")])
+def test_new_words_need_no_python_call_each(kind, name):
+    store, letters = kind(read_vocabulary(tokenizer_path(name))), random.Random(5)
+    text = " ".join("".join(letters.choices("etaoin", k=9)) for _ in range(50_000))
+    profile = cProfile.Profile()
+    profile.runcall(store.encode, [text.encode()])
+    assert sum(entry.callcount for entry in profile.getstats()) < 25_000
+
+
 def test_words_of_a_million_letters(ranks):
     """The encoder merges them in seconds; shorter ones of few letters, which repeat pairs a lot, equal the library's."""
     store, draw = ranked_bytes(ranks), random.Random(3)
