@@ -24,7 +24,7 @@ class MergeTable:
     def __init__(self, left, right, rank, merged):
         keys = (np.asarray(left, np.int64) << 32) | np.asarray(right, np.int64)
         rank, merged = np.asarray(rank, np.int32), np.asarray(merged, np.int32)
-        bits = max(4, int(len(keys)).bit_length() + 3)
+        bits = max(4, int(len(keys)).bit_length() + 1)
         self._shift = np.uint64(64 - bits)
         self._mask = (1 << bits) - 1
         self._keys = np.full(1 << bits, _EMPTY)

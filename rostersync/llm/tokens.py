@@ -26,8 +26,7 @@ def token_text(ids: Column, vocabulary: bytes) -> Column:
     """The bytes that an array of byte-level token ids stands for; null stays null, an unknown id is an error."""
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        store = ranked_bytes(vocabulary)
-        return pa.array([None if x is None else store.decode(x) for x in (y.as_py() for y in lists)], pa.binary())
+        return ranked_bytes(vocabulary).decode_lists(lists)
 
     return decode(ids)
 

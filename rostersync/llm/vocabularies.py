@@ -48,7 +48,7 @@ def utf8_values(texts: pa.Array) -> list[bytes]:
     return [x or b"" for x in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def runs(texts: list, limit: int = 4_000_000):
+def runs(texts: list, limit: int = 2_000_000):
     """Consecutive runs of texts of about ``limit`` bytes or one text each, which bounds what is unpacked at once."""
     start = size = 0
     for i, text in enumerate(texts):
@@ -182,6 +182,8 @@ class DistinctPieces(PieceStore):
             numbers[numbers < 0] = len(self._known) + np.arange(len(new))
             self._known = pa.concat_arrays([self._known, new])
             self._keep(*self.tokens(new))
+            # Several Python workers share a machine, so none holds on to space that it has freed.
+            pa.default_memory_pool().release_unused()
         return numbers[pieces.indices.to_numpy()], np.diff(np.searchsorted(at, ends), prepend=0)
 
 
@@ -253,6 +255,17 @@ class RankedBytes(DistinctPieces):
         """The bytes that token ids stand for."""
         return b"".join(map(self._bytes.__getitem__, ids))
 
+    def decode_lists(self, lists: pa.Array) -> pa.Array:
+        """The bytes that lists of token ids stand for; null stays null, an unknown id is an error."""
+        lists = lists.cast(pa.large_list(pa.int32()))
+        ends = np.r_[0, np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())]
+        places = pc.index_in(lists.flatten(), pa.array(self._ranks))
+        if places.null_count:
+            raise KeyError(f"no token has the id {lists.flatten().filter(places.is_null())[0]}")
+        content, bounds = _content(self._tokens.take(places).cast(pa.large_binary()))
+        missing = pa.py_buffer(np.packbits(lists.is_valid().to_numpy(zero_copy_only=False), bitorder="little"))
+        return pa.Array.from_buffers(pa.large_binary(), len(lists), [missing, pa.py_buffer(bounds[ends]), pa.py_buffer(content)]).cast(pa.binary())
+
 
 class WordPairs(DistinctPieces):
     """A tokenizers file whose words are merged byte by byte up to a marked last symbol.

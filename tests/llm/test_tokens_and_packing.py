@@ -7,6 +7,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -60,6 +61,15 @@ def test_byte_level_pieces_at_all_kinds_of_white_space(ranks):
         assert own.tolist() == library.encode_ordinary(text.decode("utf-8", "replace"))
 
 
+def test_lists_of_ids_decode_together(ranks):
+    store = ranked_bytes(ranks)
+    lists = pa.array([None, [], [50, 1000, 40000], None, [7], []], pa.list_(pa.int32()))
+    for some in (lists, lists[2:5], lists[:1], lists[:0]):
+        assert store.decode_lists(some).to_pylist() == [None if x is None else store.decode(x) for x in some.to_pylist()]
+    with pytest.raises(KeyError):
+        store.decode_lists(pa.array([[1, 10**9]], pa.list_(pa.int32())))
+
+
 @pytest.mark.parametrize("kind, name", [(RankedBytes, "byte_bpe_50k.tiktoken"), (WordPairs, "word_bpe_49k.json")])
 def test_new_words_need_no_python_call_each(kind, name):
     store, letters = kind(read_vocabulary(tokenizer_path(name))), random.Random(5)
