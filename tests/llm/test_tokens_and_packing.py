@@ -149,6 +149,16 @@ def test_matrices_give_back_every_text(docs, ranks):
         assert ids[-1] == 50256 and store.decode(ids[:-1]).decode() == (text or "")
 
 
+def test_word_ids_of_mixed_texts_are_the_librarys():
+    # Made-up texts: plain words, accents and special tokens in one batch.
+    rng, content = random.Random(6), read_vocabulary(tokenizer_path("word_bpe_49k.json"))
+    parts = ["the", "Été", " ", " ", "\n", "x1", "naïve.", "\u3000", "<|endoftext|>", "日本", "isn't"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 15))) for _ in range(2000)]
+    ids, counts = WordPairs(content).encode([x.encode() for x in texts])
+    library = Tokenizer.from_str(content.decode()).encode_batch(texts, add_special_tokens=False)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [x.ids for x in library]
+
+
 def test_all_kinds_of_white_space():
     # Made-up texts: wide and control spaces next to plain words, marks and special tokens.
     rng = random.Random(4)
