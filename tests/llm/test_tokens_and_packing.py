@@ -5,6 +5,7 @@ import os
 import random
 import time
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rostersync.llm.kept import kept
 from rostersync.llm.matrices import packed_matrices
 from rostersync.llm.packing import Layout, pack, token_pieces
 from rostersync.llm.tokens import token_count, token_ids, token_text
@@ -149,6 +151,13 @@ def test_matrices_give_back_every_text(docs, ranks):
         assert ids[-1] == 50256 and store.decode(ids[:-1]).decode() == (text or "")
 
 
+def test_a_process_gives_back_memory_when_it_turns_to_another_store(monkeypatch):
+    released = []
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: released.append(True)))
+    assert kept(dict) is kept(dict) and kept(list) is kept(list)
+    assert len(released) == 2
+
+
 def test_word_ids_of_mixed_texts_are_the_librarys():
     # Made-up texts: plain words, accents and special tokens in one batch.
     rng, content = random.Random(6), read_vocabulary(tokenizer_path("word_bpe_49k.json"))
