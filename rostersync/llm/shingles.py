@@ -25,6 +25,8 @@ _SLOTS, _SLOT_SHIFT, _BLOCKS = 1 << 21, np.uint64(43), 64
 _GROUP_SETS, _GROUP_SHINGLES, _TASK_SHINGLES = 1000, 250_000, 1_000_000
 _MATCHES_AT_ONCE = 2_000_000
 _BUCKETS = 128
+# Hashes that four pairs of a set's shingles are found by, the first of each pair in the upper row.
+_POINTS = (np.arange(8, dtype=np.uint64) << np.uint64(61)).reshape(2, 4)
 
 
 def shingle_sets(texts: list[bytes], n: int) -> list[np.ndarray]:
@@ -41,10 +43,17 @@ def _signature(own: np.ndarray) -> tuple[int, int]:
     return tuple(np.frombuffer(xxhash.xxh3_128_digest(own.tobytes()), np.int64).tolist())
 
 
-def _family(own: np.ndarray) -> int:
-    """A number that similar sets tend to share and others do not: their lowest shingles by two orders."""
-    first, second = (int(mixed(own ^ np.uint64(x)).min()) for x in (0x5851F42D4C957F2D, 0xD1342543DE82EF95))
-    return (first ^ (second >> 1)) - (1 << 63)
+def family(own: np.ndarray, levels: np.ndarray) -> int:
+    """A number that similar sets tend to share and others do not: one of a few pairs of their shingles.
+
+    A pair are the shingles that follow two fixed points in the order of the hashes.  The pair
+    that is most common in all texts is taken, so that most near copies of one text agree on it
+    wherever they differ, and their number of families does not grow with that of the copies.
+    """
+    first, second = own[np.searchsorted(own, _POINTS) % len(own)]
+    common = np.minimum(levels[first >> _SLOT_SHIFT], levels[second >> _SLOT_SHIFT])
+    keys = mixed(first ^ (mixed(second) >> np.uint64(1)))
+    return int(keys[common == common.max()].min().view(np.int64))
 
 
 def _spread(own: np.ndarray) -> bytes:
@@ -165,7 +174,7 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
                 sets = shingle_sets(part, n)
                 firsts = [rarest(x).view(np.int64) if len(x) else x.view(np.int64) for x in sets]
                 signatures = np.array([_signature(x) for x in sets], np.int64)
-                families = [_family(x) if len(x) else 0 for x in sets]
+                families = [family(x, levels) if len(x) else 0 for x in sets]
                 ends = np.r_[0, np.cumsum([len(x) for x in firsts])].astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(done, len(part)), pa.array([len(x) for x in sets], pa.int64()),

@@ -7,7 +7,7 @@ import pytest
 
 from rostersync.llm.components import components
 from rostersync.llm.passages import drop_repeated_passages
-from rostersync.llm.shingles import similar_texts
+from rostersync.llm.shingles import _SLOT_SHIFT, _SLOTS, family, shingle_sets, similar_texts
 from rostersync.llm.vectors import block_links, block_pairs, near_vectors
 
 
@@ -58,6 +58,15 @@ def test_similar_texts_equal_all_pairs(spark, rows):
         assert found[i].n_links == sum(i in pair for pair in links)
 
 
+@pytest.mark.parametrize("origin", "wxyz")
+def test_near_copies_fall_into_few_families(origin):
+    # Made-up words; each copy has another word replaced.
+    words = [f"{origin}{i}" for i in range(200)]
+    sets = shingle_sets([" ".join(words[:i] + [f"other{i}"] + words[i + 1:]).encode() for i in range(200)], 5)
+    levels = np.bincount((np.concatenate(sets) >> _SLOT_SHIFT).astype(np.int64), minlength=_SLOTS).astype(np.uint8)
+    assert len({family(x, levels) for x in sets}) < 10
+
+
 def test_repeated_passages_equal_all_windows(spark, rows):
     table = spark.createDataFrame(rows, "doc_id long, text string, kept string")
     found = {r.doc_id: r for r in drop_repeated_passages(table).collect()}
