@@ -1,9 +1,9 @@
 """Near-duplicate vectors by cosine, exact over all pairs.
 
 Vectors lie in blocks and each pair of blocks is one task, which reads both from where they
-are written, so no copies of them are shuffled.  It multiplies the vectors quantised to 8
-bits; a bound on each vector's quantisation error says which pairs could reach the
-threshold, and only these are computed in double precision.
+are written, so no copies of them are shuffled.  It multiplies the vectors in single
+precision; a bound on the rounding error says which pairs could reach the threshold, and
+only these are computed in double precision.
 """
 
 from __future__ import annotations
@@ -22,24 +22,14 @@ _BLOCKS = 24
 _BLOCK_BYTES = 2**25
 
 
-def quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unit vectors as 8-bit steps (held as float32 for fast products), the size of a step, and the length of the error."""
-    step = np.abs(vectors).max(axis=1, initial=0) / 127
-    steps = np.rint(vectors / step[:, None])
-    return steps.astype(np.float32), step, np.linalg.norm(vectors - steps * step[:, None], axis=1)
-
-
 def links_of(left: np.ndarray, right: np.ndarray, threshold: float, same: bool) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (row of left, row of right) of unit vectors with a product of at least ``threshold``; same: each pair once."""
-    (a, step_a, error_a), (b, step_b, error_b) = quantised(left), quantised(right)
-    # x.y - x'.y' = x.(y - y') + (x - x').y', and x has length 1, y' at most 1 plus its error.
-    # The products of up to 1000 8-bit steps are exact in float32; the last term covers longer vectors.
-    slack = 1e-9 + 6e-8 * left.shape[1]
+    a, b = left.astype(np.float32), right.astype(np.float32).T
+    # Rounding to 24 bits, of the numbers and of each step of the sum, changes a product of unit vectors by less than this.
+    least = np.float32(threshold - 1.2e-7 * (left.shape[1] + 4))
     found = []
     for low in range(0, len(left), 512):
-        rows = slice(low, low + 512)
-        highest = (a[rows] @ b.T) * step_a[rows, None] * step_b + error_b + error_a[rows, None] * (1 + error_b)
-        i, j = np.nonzero(highest >= threshold - slack)
+        i, j = np.divmod(np.flatnonzero(a[low:low + 512] @ b >= least), len(right))
         i += low
         if same:
             i, j = i[i < j], j[i < j]
